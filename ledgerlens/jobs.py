@@ -13,14 +13,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import asof, cash, cost_basis, currency, income, ledger, market
 from ledgerlens.operators import pivot, positions, realized
-from ledgerlens.plans import portfolio, summary, timeline
+from ledgerlens.plans import portfolio, publish, refresh, summary, timeline
 from ledgerlens.plans.inputs import report_inputs
 from ledgerlens.session import new_output_dir
+from ledgerlens.sources import exports
 from ledgerlens.sources.sinks import write_and_read
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_parquet_or_empty, read_table
+from ledgerlens.functions import utc_timestamp
+from ledgerlens.schema import MARKET_DIVIDENDS, QUOTES, SPLITS
 
 # Default report parameters.
 AS_OF = dt.date(2024, 6, 28)
@@ -258,6 +262,91 @@ def timeline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.timeline_report(report_inputs(spark, data_dir), TARGET, STEP_DAYS, TIMELINE_END)
 
 
+# Broker exports
+
+
+def _schwab_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.load_schwab_exports(read_table(spark, data_dir, "schwab_rows"))
+
+
+def _t212_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.load_t212_exports(read_table(spark, data_dir, "t212_lines"))
+
+
+def load_schwab_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows from Schwab export lines, published as a table."""
+    return _publish(spark, _schwab_ledger(spark, data_dir), "schwab_ledger")
+
+
+def load_t212_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows from Trading 212 export lines, published as a table."""
+    return _publish(spark, _t212_ledger(spark, data_dir), "t212_ledger")
+
+
+def quarantine_export_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that cannot become ledger rows, with the reason, published as a table."""
+    rejected = exports.quarantine_export_rows(
+        read_table(spark, data_dir, "schwab_rows"), read_table(spark, data_dir, "t212_lines")
+    )
+    return _publish(spark, rejected, "rejected_export_lines")
+
+
+def _exported_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.ledger_from_exports(_schwab_ledger(spark, data_dir), _t212_ledger(spark, data_dir))
+
+
+def ledger_from_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ledger from every broker's exports."""
+    return _exported_ledger(spark, data_dir)
+
+
+def refresh_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger with fresh export rows merged in, published as the new ledger."""
+    merged = refresh.refresh_ledger(
+        read_table(spark, data_dir, "ledger_entries"), _exported_ledger(spark, data_dir)
+    )
+    return _publish(spark, merged, "ledger")
+
+
+def refresh_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored market history (loads before the cutoff) refreshed with later loads.
+
+    Stores the history as of the cutoff, reads it back (a table never stored
+    reads as empty), merges the newer loads for traded tickers, and publishes
+    quotes, splits and market dividends.  Returns the merged quotes.
+    """
+    out = new_output_dir(spark, "market")
+    cutoff = utc_timestamp(MARKET_CUTOFF)
+    instruments = read_table(spark, data_dir, "instruments")
+    bars = read_table(spark, data_dir, "bars")
+    splits = read_table(spark, data_dir, "split_events")
+    dividends = read_table(spark, data_dir, "dividend_events")
+    tables = {
+        "quotes": (market.normalize_quotes, bars, QUOTES, ["price", "currency"]),
+        "splits": (market.normalize_splits, splits, SPLITS, ["ratio"]),
+        "market_dividends": (market.normalize_market_dividends, dividends, MARKET_DIVIDENDS, ["price", "currency"]),
+    }
+    wanted = market.market_data_needs(read_table(spark, data_dir, "ledger_entries"), AS_OF)
+    merged = {}
+    for name, (normalize, raw, schema, values) in tables.items():
+        stored_path = f"{out}/stored/{name}"
+        write_and_read(normalize(raw.where(F.col("loaded_at") < cutoff), instruments), stored_path)
+        stored = read_parquet_or_empty(spark, stored_path, schema)
+        fresh = normalize(raw.where(F.col("loaded_at") >= cutoff), instruments)
+        merged[name] = write_and_read(
+            refresh.refresh_market_table(stored, fresh, wanted, values), f"{out}/merged/{name}"
+        )
+    return merged["quotes"]
+
+
+def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six dashboard datasets and return each one's row count."""
+    return publish.publish_reports(
+        report_inputs(spark, data_dir), new_output_dir(spark, "reports"),
+        TARGET, AS_OF, STEP_DAYS, TIMELINE_END,
+    )
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio report: the main dashboard table."""
     return portfolio_report_job(spark, data_dir).orderBy("account_id", "ticker")

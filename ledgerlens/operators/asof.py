@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.market import FX_RATES_CTE, QUOTES_CTE, VENUES_CTE
+
 # How many days before the valuation date a rate may be dated and still be used.
 FX_LOOKBACK_DAYS = 3
 
@@ -107,3 +109,32 @@ def quotes_on_dates(quotes: DataFrame, probes: DataFrame) -> DataFrame:
     return filled.where(F.col("kind") == 1).select(
         "ticker", F.col("date").alias("as_of"), "q.price", "q.currency"
     )
+
+
+# Reference SQL for tests (DuckDB), for report date 2024-06-28 and target USD.
+# QUOTES_AS_OF_SQL needs the quote CTEs of ``market``; RATES_AS_OF_CTE needs ``fx``.
+
+QUOTES_AS_OF_CTE = """quotes_as_of AS (
+    SELECT ticker, max(date) AS date, arg_max(price, date) AS price, arg_max(currency, date) AS currency
+    FROM quotes WHERE date <= DATE '2024-06-28'
+    GROUP BY ticker
+)"""
+
+QUOTES_AS_OF_SQL = f"""WITH {VENUES_CTE},
+{QUOTES_CTE},
+{QUOTES_AS_OF_CTE}
+SELECT ticker, date, price, currency FROM quotes_as_of"""
+
+RATES_AS_OF_CTE = """rates AS (
+    SELECT from_currency, to_currency, arg_max(rate, date) AS rate, max(date) AS date
+    FROM fx
+    WHERE to_currency = 'USD' AND from_currency <> 'USD'
+      AND date BETWEEN DATE '2024-06-25' AND DATE '2024-06-28'
+    GROUP BY from_currency, to_currency
+    UNION ALL
+    SELECT 'USD', 'USD', CAST(1 AS DOUBLE), DATE '2024-06-28'
+)"""
+
+FX_RATES_AS_OF_SQL = f"""WITH {FX_RATES_CTE},
+{RATES_AS_OF_CTE}
+SELECT from_currency, to_currency, rate, date FROM rates"""

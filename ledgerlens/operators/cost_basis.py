@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from ledgerlens.operators.ledger import split_rows, usable_trades
+from ledgerlens.operators.ledger import DEDUPED_LEDGER_CTE, SPLIT_ROWS_CTE
+from ledgerlens.operators.market import SPLITS_CTE, VENUES_CTE
 from ledgerlens.schema import BUY, SELL, SPLIT
 
 POSITION_KEY = ["account_id", "ticker", "currency"]
@@ -163,3 +165,67 @@ def latest_cost_basis(ledger: DataFrame, splits: DataFrame, as_of: dt.date) -> D
     """Each position's final average cost and quantity as of a date, closed ones included."""
     replayed = replay_positions(replay_events(ledger, splits, as_of))
     return replayed.where(F.col("is_last")).select(*POSITION_KEY, "average_price", "accrued_qty")
+
+
+# Reference SQL for tests (DuckDB).  The replay is a recursive walk over each
+# position's rows in (date, seq) order, with the same arithmetic in the same order.
+
+
+def replay_sql_ctes(trade_filter: str = "") -> str:
+    """CTEs ending in ``replayed``; needs ``deduped`` and ``split_rows`` before them."""
+    return f"""events AS (
+    SELECT account_id, ticker, currency, date, seq, action, qty, price, amount FROM deduped
+    WHERE action IN ('Buy', 'Sell') AND qty IS NOT NULL AND price IS NOT NULL {trade_filter}
+    UNION ALL
+    SELECT account_id, ticker, currency, date, seq, action, qty, price, amount FROM split_rows
+),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id, ticker, currency ORDER BY date, seq) AS rn
+    FROM events
+),
+walk(account_id, ticker, currency, rn, avg, held) AS (
+    SELECT DISTINCT account_id, ticker, currency, CAST(0 AS BIGINT), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE)
+    FROM ordered
+    UNION ALL
+    SELECT o.account_id, o.ticker, o.currency, o.rn,
+           CASE o.action
+                WHEN 'Buy' THEN CASE WHEN w.held + o.qty = 0 THEN CAST(0 AS DOUBLE)
+                                     ELSE (w.avg * w.held + o.price * o.qty) / (w.held + o.qty) END
+                WHEN 'Sell' THEN w.avg
+                ELSE w.avg / o.qty END,
+           CASE o.action WHEN 'Buy' THEN w.held + o.qty WHEN 'Sell' THEN w.held - o.qty
+                ELSE w.held * o.qty END
+    FROM walk w JOIN ordered o
+      ON o.account_id = w.account_id AND o.ticker = w.ticker AND o.currency = w.currency
+     AND o.rn = w.rn + 1
+),
+replayed AS (
+    SELECT o.account_id, o.ticker, o.currency, o.date, o.seq, o.action, o.qty, o.price, o.amount,
+           w.avg AS average_price, w.held AS accrued_qty, o.rn
+    FROM ordered o JOIN walk w USING (account_id, ticker, currency, rn)
+)"""
+
+
+_REPLAY_INPUTS = f"""WITH RECURSIVE {DEDUPED_LEDGER_CTE},
+{VENUES_CTE},
+{SPLITS_CTE},
+{SPLIT_ROWS_CTE}"""
+
+RUNNING_COST_BASIS_SQL = f"""{_REPLAY_INPUTS},
+{replay_sql_ctes()}
+SELECT account_id, ticker, currency, date, seq, action, qty, price, amount, average_price, accrued_qty
+FROM replayed"""
+
+# For report date 2024-06-28: trades up to the date, splits of any date.
+REPLAYED_AS_OF_CTES = replay_sql_ctes("AND date <= DATE '2024-06-28'")
+
+LATEST_COST_BASIS_CTE = """latest AS (
+    SELECT account_id, ticker, currency, arg_max(average_price, rn) AS average_price,
+           arg_max(accrued_qty, rn) AS accrued_qty
+    FROM replayed GROUP BY account_id, ticker, currency
+)"""
+
+LATEST_COST_BASIS_SQL = f"""{_REPLAY_INPUTS},
+{REPLAYED_AS_OF_CTES},
+{LATEST_COST_BASIS_CTE}
+SELECT * FROM latest"""

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.asof import fx_rates_as_of
+from ledgerlens.operators.asof import RATES_AS_OF_CTE
+from ledgerlens.operators.ledger import DEDUPED_LEDGER_CTE
+from ledgerlens.operators.market import FX_RATES_CTE
 
 
 def rate_lookup(fx_rates: DataFrame, target: str, as_of: dt.date) -> DataFrame:
@@ -54,3 +57,20 @@ def convert_ledger_currency(
         F.lit(target).alias("currency"),
         "rate",
     )
+
+
+# Reference SQL for tests (DuckDB), for report date 2024-06-28 and target USD.
+
+CONVERTED_LEDGER_CTE = """converted AS (
+    SELECT l.account_id, l.seq, l.date, l.action, l.ticker, l.qty,
+           l.price * coalesce(r.rate, CAST(1 AS DOUBLE)) AS price,
+           l.amount * coalesce(r.rate, CAST(1 AS DOUBLE)) AS amount,
+           'USD' AS currency, coalesce(r.rate, CAST(1 AS DOUBLE)) AS rate
+    FROM deduped l LEFT JOIN rates r ON l.currency = r.from_currency
+)"""
+
+CONVERTED_LEDGER_SQL = f"""WITH {DEDUPED_LEDGER_CTE},
+{FX_RATES_CTE},
+{RATES_AS_OF_CTE},
+{CONVERTED_LEDGER_CTE}
+SELECT * FROM converted"""

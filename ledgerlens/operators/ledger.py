@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.market import SPLITS_CTE, VENUES_CTE
 from ledgerlens.schema import (
     ACTIONS,
     BUY,
@@ -101,3 +102,47 @@ def split_rows(ledger: DataFrame, splits: DataFrame) -> DataFrame:
 def inject_splits(ledger: DataFrame, splits: DataFrame) -> DataFrame:
     """The ledger plus market splits as Split events of every position in the ticker."""
     return ledger.select(*LEDGER_COLUMNS).unionByName(split_rows(ledger, splits))
+
+
+# Reference SQL for tests (DuckDB, with the stored tables registered as views).
+
+DEDUPED_LEDGER_CTE = """deduped AS (
+    SELECT account_id, min(seq) AS seq, date, action, ticker, qty, price, amount, tax,
+           commission, country, currency, type
+    FROM ledger_entries
+    GROUP BY account_id, date, action, ticker, qty, price, amount, tax, commission,
+             country, currency, type
+)"""
+
+DEDUPED_LEDGER_SQL = f"WITH {DEDUPED_LEDGER_CTE}\nSELECT * FROM deduped"
+
+LEDGER_DATE_BOUNDS_SQL = """SELECT account_id, min(date) AS first_date, max(date) AS latest_date
+FROM ledger_entries GROUP BY account_id"""
+
+REJECTED_LEDGER_ROWS_SQL = f"""WITH {DEDUPED_LEDGER_CTE},
+tagged AS (
+    SELECT account_id, seq, date, action, ticker,
+           CASE WHEN action IS NULL OR action NOT IN ('Buy', 'Sell', 'Split', 'Dividend', 'Deposit',
+                     'Tax', 'Fee', 'Interest', 'Withdraw', 'Ignore') THEN 'unknown_action'
+                WHEN action IN ('Buy', 'Sell') AND (qty IS NULL OR price IS NULL) THEN 'null_trade'
+           END AS reason
+    FROM deduped
+)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
+# Split rows for every position; needs the ``deduped`` and ``splits`` CTEs.
+SPLIT_ROWS_CTE = """split_rows AS (
+    SELECT p.account_id, CAST(-1 AS BIGINT) AS seq, s.date, 'Split' AS action, p.ticker,
+           s.ratio AS qty, CAST(0 AS DOUBLE) AS price, CAST(0 AS DOUBLE) AS amount,
+           CAST(0 AS DOUBLE) AS tax, CAST(0 AS DOUBLE) AS commission, 'NA' AS country,
+           p.currency, 'Stock' AS type
+    FROM (SELECT DISTINCT account_id, ticker, currency FROM deduped
+          WHERE action IN ('Buy', 'Sell')) p
+    JOIN splits s ON p.ticker = s.ticker
+)"""
+
+LEDGER_WITH_SPLITS_SQL = f"""WITH {DEDUPED_LEDGER_CTE},
+{VENUES_CTE},
+{SPLITS_CTE},
+{SPLIT_ROWS_CTE}
+SELECT * FROM deduped UNION ALL SELECT * FROM split_rows"""

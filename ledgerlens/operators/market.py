@@ -164,3 +164,108 @@ def slice_market(table: DataFrame, needs: DataFrame) -> DataFrame:
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .select(*table.columns)
     )
+
+
+# Reference SQL for tests (DuckDB, with the stored tables registered as views).
+
+DAY_OF_TS = "(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))"
+
+VENUES_CTE = """venues AS (
+    SELECT ticker, country,
+           CASE country WHEN 'Usa' THEN 'USD' WHEN 'Uk' THEN 'GBP' WHEN 'Ireland' THEN 'GBP'
+                        WHEN 'EU' THEN 'EUR' WHEN 'Brazil' THEN 'BRL' ELSE 'NA' END AS currency,
+           CASE country WHEN 'Usa' THEN ticker WHEN 'Uk' THEN ticker || '.L'
+                        WHEN 'Ireland' THEN ticker || '.L' WHEN 'Brazil' THEN ticker || '.SA'
+           END AS venue_symbol,
+           CASE country WHEN 'Uk' THEN CAST(0.01 AS DOUBLE) WHEN 'Usa' THEN CAST(1 AS DOUBLE)
+                        WHEN 'Ireland' THEN CAST(1 AS DOUBLE) WHEN 'Brazil' THEN CAST(1 AS DOUBLE)
+           END AS multiplier,
+           CASE substr(isin, 1, 2) WHEN 'US' THEN 'Usa' WHEN 'GB' THEN 'Uk' WHEN 'IE' THEN 'Ireland'
+                ELSE 'Unknown' END AS isin_country
+    FROM instruments
+)"""
+
+QUOTES_CTE = f"""newest_bars AS (
+    SELECT symbol, {DAY_OF_TS} AS date,
+           arg_max(close, {{'l': loaded_at, 'c': close}}) AS close
+    FROM bars WHERE close IS NOT NULL
+    GROUP BY symbol, date
+),
+quotes AS (
+    SELECT v.ticker, b.date, b.close * v.multiplier AS price, v.currency
+    FROM newest_bars b JOIN venues v ON b.symbol = v.venue_symbol
+)"""
+
+FX_RATES_CTE = f"""fx AS (
+    SELECT date, substr(symbol, 1, 3) AS from_currency, substr(symbol, 4, 3) AS to_currency,
+           arg_max(close, {{'l': loaded_at, 'c': close}}) AS rate
+    FROM (SELECT symbol, {DAY_OF_TS} AS date, close, loaded_at FROM bars
+          WHERE regexp_matches(symbol, '^[A-Z]{{6}}=X$') AND close IS NOT NULL)
+    GROUP BY symbol, date
+)"""
+
+SPLITS_CTE = f"""split_ratios AS (
+    SELECT symbol, {DAY_OF_TS} AS date,
+           arg_max(numerator / denominator, {{'l': loaded_at, 'r': numerator / denominator}}) AS ratio
+    FROM split_events
+    WHERE denominator <> 0 AND numerator / nullif(denominator, 0) > 0
+    GROUP BY symbol, date
+),
+splits AS (
+    SELECT v.ticker, s.date, s.ratio FROM split_ratios s JOIN venues v ON s.symbol = v.venue_symbol
+)"""
+
+MARKET_DIVIDENDS_CTE = f"""newest_dividends AS (
+    SELECT symbol, {DAY_OF_TS} AS date, arg_max(amount, {{'l': loaded_at, 'a': amount}}) AS amount
+    FROM dividend_events GROUP BY symbol, date
+),
+market_dividends AS (
+    SELECT v.ticker, d.date, d.amount AS price, v.currency
+    FROM newest_dividends d JOIN venues v ON d.symbol = v.venue_symbol
+)"""
+
+INSTRUMENT_ATTRIBUTES_SQL = f"""WITH {VENUES_CTE}
+SELECT ticker, country, currency, venue_symbol, multiplier, isin_country FROM venues"""
+
+NORMALIZED_QUOTES_SQL = f"WITH {VENUES_CTE},\n{QUOTES_CTE}\nSELECT ticker, date, price, currency FROM quotes"
+
+NORMALIZED_FX_RATES_SQL = f"WITH {FX_RATES_CTE}\nSELECT date, from_currency, to_currency, rate FROM fx"
+
+NORMALIZED_SPLITS_SQL = f"WITH {VENUES_CTE},\n{SPLITS_CTE}\nSELECT ticker, date, ratio FROM splits"
+
+NORMALIZED_MARKET_DIVIDENDS_SQL = (
+    f"WITH {VENUES_CTE},\n{MARKET_DIVIDENDS_CTE}\nSELECT ticker, date, price, currency FROM market_dividends"
+)
+
+REJECTED_MARKET_ROWS_SQL = f"""WITH {VENUES_CTE},
+known AS (SELECT DISTINCT venue_symbol AS symbol FROM venues WHERE venue_symbol IS NOT NULL),
+tagged AS (
+    SELECT 'bars' AS source, symbol, ts, loaded_at,
+           CASE WHEN symbol NOT IN (SELECT symbol FROM known)
+                     AND NOT regexp_matches(symbol, '^[A-Z]{{6}}=X$') THEN 'no_venue'
+                WHEN close IS NULL THEN 'null_close' END AS reason
+    FROM bars
+    UNION ALL
+    SELECT 'split_events', symbol, ts, loaded_at,
+           CASE WHEN symbol NOT IN (SELECT symbol FROM known) THEN 'no_venue'
+                WHEN denominator = 0 OR NOT (numerator / nullif(denominator, 0) > 0) THEN 'bad_ratio' END
+    FROM split_events
+    UNION ALL
+    SELECT 'dividend_events', symbol, ts, loaded_at,
+           CASE WHEN symbol NOT IN (SELECT symbol FROM known) THEN 'no_venue' END
+    FROM dividend_events
+)
+SELECT source, symbol, ts, loaded_at, reason FROM tagged WHERE reason IS NOT NULL"""
+
+# For the default report date 2024-06-28.
+MARKET_DATA_NEEDS_SQL = """WITH trades AS (SELECT * FROM ledger_entries WHERE action IN ('Buy', 'Sell'))
+SELECT ticker, arg_min(country, {'d': date, 's': seq}) AS country,
+       (SELECT min(date) FROM trades) AS start_date, DATE '2024-06-28' AS end_date
+FROM trades GROUP BY ticker"""
+
+SLICED_QUOTES_SQL = f"""WITH {VENUES_CTE},
+{QUOTES_CTE},
+needs AS ({MARKET_DATA_NEEDS_SQL})
+SELECT q.ticker, q.date, q.price, q.currency
+FROM quotes q JOIN needs n ON q.ticker = n.ticker
+WHERE q.date BETWEEN n.start_date AND n.end_date"""

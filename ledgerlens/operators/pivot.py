@@ -37,3 +37,25 @@ def pivot_year_month(df: DataFrame, date_col: str, value_col: str) -> DataFrame:
         *[round2(F.col(name)).alias(name) for name in MONTHS],
         round2(total).alias("total"),
     )
+
+
+def year_month_pivot_sql(source: str, value: str) -> str:
+    """Reference SQL (DuckDB) of ``pivot_year_month`` over a CTE named ``source``."""
+    month_sums = ",\n           ".join(
+        f"sum(CASE WHEN month(date) = {i + 1} THEN {value} ELSE 0 END) AS {name}"
+        for i, name in enumerate(MONTHS)
+    )
+    totals = ", ".join(f"sum({name})" for name in MONTHS)
+    rounded = ", ".join(f"round({name}, 2) AS {name}" for name in MONTHS)
+    row_total = " + ".join(MONTHS)
+    return f"""by_year AS (
+    SELECT account_id, strftime(date, '%Y') AS year,
+           {month_sums}
+    FROM {source} GROUP BY account_id, year
+),
+pivoted AS (
+    SELECT * FROM by_year
+    UNION ALL
+    SELECT account_id, 'Total', {totals} FROM by_year GROUP BY account_id
+)
+SELECT account_id, year, {rounded}, round({row_total}, 2) AS total FROM pivoted"""
