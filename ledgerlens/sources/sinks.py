@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_dataset(
@@ -34,3 +35,18 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table and return the stored table."""
     write_dataset(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as partition ``batch_id`` of the table at ``path``, replacing only that partition.
+
+    Writing the same batch again replaces its earlier output, which makes a
+    replayed micro-batch idempotent.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
