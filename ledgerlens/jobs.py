@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import asof, cash, cost_basis, currency, income, ledger, market
 from ledgerlens.operators import pivot, positions, realized
 from ledgerlens.plans import portfolio, publish, refresh, summary, timeline
-from ledgerlens.plans.inputs import report_inputs
+from ledgerlens.plans.inputs import materialized_inputs, report_inputs
 from ledgerlens.session import new_output_dir
 from ledgerlens.sources import exports
 from ledgerlens.sources.sinks import write_and_read
@@ -239,17 +239,17 @@ def realized_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings and cash of every account valued in the report currency."""
-    return portfolio.portfolio_report(report_inputs(spark, data_dir), TARGET, AS_OF)
+    return portfolio.portfolio_report(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
 
 
 def summary_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's eight summary measures in one row."""
-    return summary.summary_wide(report_inputs(spark, data_dir), TARGET, AS_OF)
+    return summary.summary_wide(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
 
 
 def summary_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's summary as eight labelled rows with shares of capital."""
-    return summary.summary_report(report_inputs(spark, data_dir), TARGET, AS_OF)
+    return summary.summary_report(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
 
 
 def snapshot_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def snapshot_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's summary at every snapshot date with an open position."""
-    return timeline.timeline_report(report_inputs(spark, data_dir), TARGET, STEP_DAYS, TIMELINE_END)
+    return timeline.timeline_report(materialized_inputs(report_inputs(spark, data_dir)), TARGET, STEP_DAYS, TIMELINE_END)
 
 
 # Broker exports

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.ledger import dedupe_ledger
 from ledgerlens.operators.market import normalize_fx_rates, normalize_quotes, normalize_splits
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
 
@@ -31,3 +32,21 @@ def report_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
         fx_rates=normalize_fx_rates(bars),
         splits=normalize_splits(read_table(spark, data_dir, "split_events"), instruments),
     )
+
+
+def materialized_inputs(inputs: ReportInputs) -> ReportInputs:
+    """The same inputs checkpointed once to the shared folder.
+
+    A report reads the cleaned ledger and market tables in several branches,
+    each needing different columns, so the optimizer cannot share one
+    deduplication shuffle between them.  Checkpointing runs each cleaning
+    shuffle once; every branch then scans only the columns it needs from the
+    stored copy, and the lineage back to the raw tables is cut.
+    """
+    return replace(
+        inputs,
+        ledger=materialize(inputs.ledger),
+        quotes=materialize(inputs.quotes),
+        fx_rates=materialize(inputs.fx_rates),
+        splits=materialize(inputs.splits),
+    )

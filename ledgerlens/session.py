@@ -81,12 +81,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and continue from the stored copy.
 
     Used where several branches of one plan read an expensive intermediate:
-    the work runs once, and a lost executor does not force a recompute from
-    the source tables.
+    the work runs once, later scans read only the columns they need, and a
+    lost executor does not force a recompute from the source tables.  (An RDD
+    checkpoint would compute its input twice and store whole rows.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
