@@ -25,13 +25,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerlens.operators.ledger import dedupe_ledger
 from ledgerlens.plans.refresh import new_ledger_rows, resume_dates
-from ledgerlens.schema import LEDGER_COLUMNS, SCHWAB_ROWS, T212_LINES
+from ledgerlens.schema import LEDGER, LEDGER_COLUMNS, SCHWAB_ROWS, T212_LINES
 from ledgerlens.sources import exports
 from ledgerlens.sources.sinks import write_batch_partition
-from ledgerlens.sources.tables import path_exists
+from ledgerlens.sources.tables import path_exists, read_parquet_or_empty
 
 STORED_BATCH = -1
 SCHWAB_COLUMNS = SCHWAB_ROWS.fieldNames()
@@ -56,13 +57,22 @@ def export_line_stream(
     )
 
 
-def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+LEDGER_TABLE = StructType(LEDGER.fields + [StructField("batch_id", IntegerType())])
+REJECTED_TABLE = StructType([
+    StructField("broker", StringType()), StructField("account_id", LongType()),
+    StructField("file_path", StringType()), StructField("line_no", LongType()),
+    StructField("reason", StringType()), StructField("label", StringType()),
+    StructField("batch_id", IntegerType()),
+])
+
+
+def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    return read_parquet_or_empty(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
 def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged ledger: stored history plus every appended batch."""
-    return spark.read.parquet(table_path).select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_TABLE).parquet(table_path).select(*LEDGER_COLUMNS)
 
 
 class LedgerMerge:
@@ -78,7 +88,7 @@ class LedgerMerge:
         try:
             schwab_rows = batch.where(F.col("broker") == "schwab").select(*SCHWAB_COLUMNS)
             t212_lines = batch.where(F.col("broker") == "t212").select(*T212_COLUMNS)
-            prior = _before(spark, self.table_path, batch_id)
+            prior = _before(spark, self.table_path, LEDGER_TABLE, batch_id)
             resume = resume_dates(prior.where(F.col("batch_id") == STORED_BATCH), "account_id")
             new_rows = exports.ledger_from_exports(
                 exports.load_schwab_exports(schwab_rows), exports.load_t212_exports(t212_lines)
@@ -88,9 +98,8 @@ class LedgerMerge:
             write_batch_partition(exports.assign_seq(appended, offset=offset), self.table_path, batch_id)
 
             rejected = exports.quarantine_export_rows(schwab_rows, t212_lines)
-            if path_exists(spark, self.quarantine_path):
-                seen = _before(spark, self.quarantine_path, batch_id).select("file_path", "line_no")
-                rejected = rejected.join(seen, ["file_path", "line_no"], "left_anti")
+            seen = _before(spark, self.quarantine_path, REJECTED_TABLE, batch_id)
+            rejected = rejected.join(seen.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
             write_batch_partition(rejected, self.quarantine_path, batch_id)
         finally:
             batch.unpersist()

@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions import date_of_epoch_seconds
 from ledgerlens.operators.market import instrument_attributes
 from ledgerlens.schema import BARS, DIVIDEND_EVENTS, SPLIT_EVENTS
 from ledgerlens.sources.sinks import write_batch_partition
+from ledgerlens.sources.tables import read_parquet_or_empty
 
 # Per published table: the raw source, its value column, and the published columns.
 TABLES = {
@@ -76,10 +78,9 @@ def candidates(batch: DataFrame, venues: DataFrame, table: str) -> DataFrame:
     )
 
 
-def publish_from_log(spark: SparkSession, log_path: str, table: str) -> DataFrame:
+def publish_from_log(log: DataFrame, table: str) -> DataFrame:
     """The published table: per (ticker, day), the candidate with the newest load."""
     columns = TABLES[table][2]
-    log = spark.read.parquet(log_path)
     best = log.groupBy("ticker", "date").agg(
         F.max_by(F.struct(*columns), F.struct("loaded_at", "rank_value")).alias("row")
     )
@@ -99,10 +100,11 @@ class MarketFold:
         try:
             for table in TABLES:
                 log_path = f"{self.out_dir}/log/{table}"
-                write_batch_partition(candidates(batch, self.venues, table), log_path, batch_id)
-                publish_from_log(spark, log_path, table).write.mode("overwrite").parquet(
-                    f"{self.out_dir}/{table}"
-                )
+                found = candidates(batch, self.venues, table)
+                write_batch_partition(found, log_path, batch_id)
+                schema = StructType(found.schema.fields + [StructField("batch_id", IntegerType())])
+                log = read_parquet_or_empty(spark, log_path, schema)
+                publish_from_log(log, table).write.mode("overwrite").parquet(f"{self.out_dir}/{table}")
         finally:
             batch.unpersist()
 
