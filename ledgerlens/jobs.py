@@ -129,8 +129,16 @@ def market_data_needs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes cut to the traded tickers and the needed period."""
+    """Quotes and market dividends cut to the traded tickers and the needed period.
+
+    Publishes the sliced dividends as a table and returns the sliced quotes;
+    splits are not sliced.
+    """
     needs = market.market_data_needs(read_table(spark, data_dir, "ledger_entries"), AS_OF)
+    dividends = market.normalize_market_dividends(
+        read_table(spark, data_dir, "dividend_events"), read_table(spark, data_dir, "instruments")
+    )
+    _publish(spark, market.slice_market(dividends, needs), "sliced_market_dividends")
     return market.slice_market(_quotes(spark, data_dir), needs)
 
 
