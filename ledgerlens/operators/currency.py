@@ -37,6 +37,45 @@ def with_rate(df: DataFrame, currency_col: str, rates: DataFrame, name: str = "r
     )
 
 
+# What to do with a row whose currency has no rate: convert at 1, give null, or fail.
+MISSING_RATE_POLICIES = ("one", "null", "error")
+
+
+def convert_currency(
+    df: DataFrame,
+    currency_col: str,
+    columns: list[str],
+    fx_rates: DataFrame,
+    target: str,
+    as_of: dt.date,
+    on_missing: str = "one",
+) -> DataFrame:
+    """Restate ``columns`` of ``df`` in ``target`` at the rate of ``currency_col`` on ``as_of``.
+
+    ``currency_col`` becomes ``target``.  A currency without a rate converts
+    at 1 by default; ``on_missing="null"`` nulls the converted columns instead,
+    and ``"error"`` fails the job at the first such row.
+    """
+    if on_missing not in MISSING_RATE_POLICIES:
+        raise ValueError(f"on_missing must be one of {MISSING_RATE_POLICIES}")
+    lookup = F.broadcast(
+        rate_lookup(fx_rates, target, as_of).select(
+            F.col("from_currency").alias("_fx_from"), F.col("rate").alias("_fx_rate")
+        )
+    )
+    joined = df.join(lookup, df[currency_col] == lookup["_fx_from"], "left")
+    rate = F.col("_fx_rate")
+    if on_missing == "one":
+        rate = F.coalesce(rate, F.lit(1.0))
+    elif on_missing == "error":
+        rate = F.when(
+            rate.isNull(),
+            F.raise_error(F.concat(F.lit("no exchange rate into " + target + " for "), F.col(currency_col))),
+        ).otherwise(rate)
+    converted = joined.withColumns({c: F.col(c) * rate for c in columns})
+    return converted.withColumn(currency_col, F.lit(target)).drop("_fx_from", "_fx_rate")
+
+
 def convert_ledger_currency(
     ledger: DataFrame, fx_rates: DataFrame, target: str, as_of: dt.date
 ) -> DataFrame:

@@ -9,10 +9,14 @@ from ledgerlens.operators.market import SPLITS_CTE, VENUES_CTE
 from ledgerlens.schema import (
     ACTIONS,
     BUY,
+    DEPOSIT,
     EVENT_COLUMNS,
+    LEDGER,
     LEDGER_COLUMNS,
     SELL,
     SPLIT,
+    TAX,
+    WITHDRAW,
 )
 
 # seq given to injected split rows: before every stored event of the same day,
@@ -20,6 +24,56 @@ from ledgerlens.schema import (
 SPLIT_SEQ = -1
 
 
+# Named action sets used to pick ledger rows.
+ACTION_SETS = {
+    "buy": [BUY],
+    "sell": [SELL],
+    "split": [SPLIT],
+    "trades": [BUY, SELL],
+    "position_events": [BUY, SELL, SPLIT],
+    "transfers": [DEPOSIT, WITHDRAW],
+}
+
+
+def conform_ledger(df: DataFrame) -> DataFrame:
+    """Any broker's rows as ledger rows: the thirteen columns, in order, with their types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
+
+
+def merge_ledgers(*ledgers: DataFrame) -> DataFrame:
+    """Union of several brokers' ledgers, without deduplication."""
+    merged = conform_ledger(ledgers[0])
+    for other in ledgers[1:]:
+        merged = merged.unionByName(conform_ledger(other))
+    return merged
+
+
+def select_actions(ledger: DataFrame, action_set: str) -> DataFrame:
+    """Rows whose action is in one of the named sets of ``ACTION_SETS``."""
+    return ledger.where(F.col("action").isin(*ACTION_SETS[action_set]))
+
+
+def ledger_as_of(ledger: DataFrame, as_of) -> DataFrame:
+    """Rows dated on or before ``as_of``, plus every Split however late.
+
+    Quotes are split-adjusted, so a later split must still apply to holdings
+    valued at an earlier date.
+    """
+    return ledger.where((F.col("date") <= F.lit(as_of)) | (F.col("action") == SPLIT))
+
+
+def signed_flows(ledger: DataFrame) -> DataFrame:
+    """Quantities and amounts with their direction: sells reduce the quantity,
+    withdrawals and taxes reduce the amount."""
+    action = F.col("action")
+    return ledger.withColumns(
+        {
+            "qty": F.when(action == SELL, -F.col("qty")).otherwise(F.col("qty")),
+            "amount": F.when(action.isin(WITHDRAW, TAX), -F.col("amount")).otherwise(F.col("amount")),
+        }
+    )
+
+
 def dedupe_ledger(ledger: DataFrame) -> DataFrame:
     """One row per distinct (account, event), keeping the smallest ``seq``.
 

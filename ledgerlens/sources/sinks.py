@@ -50,3 +50,13 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+
+
+def write_market_tables(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write each market table under ``folder/<name>``, replacing the earlier copy.
+
+    ``folder`` must not be the folder the tables were read from: Spark would
+    delete the files it is about to read.
+    """
+    for name, df in tables.items():
+        write_dataset(df, f"{folder}/{name}")

@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.schema import RAW_TABLES
+from ledgerlens.schema import MARKET_DIVIDENDS, QUOTES, RAW_TABLES, SPLITS
+
+# The stored market tables and their schemas.
+MARKET_TABLES = {"quotes": QUOTES, "splits": SPLITS, "market_dividends": MARKET_DIVIDENDS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +32,11 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def read_market_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The stored quotes, splits and market dividends under ``folder``; a missing one is empty."""
+    return {
+        name: read_parquet_or_empty(spark, os.path.join(folder, name), schema)
+        for name, schema in MARKET_TABLES.items()
+    }
