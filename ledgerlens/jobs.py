@@ -355,6 +355,13 @@ def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdings_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open holding of every account at every timeline date, valued in the report currency."""
+    return timeline.holdings_timeline(
+        materialized_inputs(report_inputs(spark, data_dir)), TARGET, STEP_DAYS, TIMELINE_END
+    )
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio report: the main dashboard table."""
     return portfolio_report_job(spark, data_dir).orderBy("account_id", "ticker")

@@ -7,16 +7,20 @@ import datetime as dt
 import pytest
 
 from ledgerlens.operators.cash import cash_balances
-from ledgerlens.operators.cost_basis import latest_cost_basis, running_cost_basis
+from ledgerlens.operators.cost_basis import (
+    latest_cost_basis,
+    replay_events,
+    replay_positions,
+    running_cost_basis,
+)
 from ledgerlens.operators.currency import convert_ledger_currency, rate_lookup
 from ledgerlens.operators.income import income_by_ticker, income_rows
 from ledgerlens.operators.pivot import pivot_year_month
 from ledgerlens.operators.positions import net_positions
 from ledgerlens.operators.realized import realized_profit
-from ledgerlens.operators.cost_basis import replay_events, replay_positions
 from ledgerlens.plans.portfolio import merged_holdings, portfolio_report
 from ledgerlens.plans.summary import summary_wide
-from ledgerlens.plans.timeline import snapshot_dates, timeline_report
+from ledgerlens.plans.timeline import holdings_timeline, snapshot_dates, timeline_report
 from ledgerlens.schema import LEDGER
 from tests.scenario import END, by_key, scenario_inputs
 
@@ -178,3 +182,17 @@ def test_last_timeline_row_equals_summary_on_end_date(inputs):
     for column in ("primary_capital", "portfolio_cost", "market_value", "paper_profit", "dividends",
                    "liquidated_profit", "net_profit", "uninvested_cash"):
         assert getattr(last, column) == pytest.approx(getattr(wide, column), abs=0.0100001)
+
+
+def test_holdings_timeline_details_the_timeline(inputs):
+    rows = holdings_timeline(inputs, "USD", 30, END).collect()
+    may = {r.ticker: r for r in rows if r.date == dt.date(2024, 5, 13)}
+    assert set(may) == {"APPL", "GOOGL"}
+    assert (may["APPL"].accrued_qty, may["APPL"].cost) == (5.7, 612.64)
+    assert (may["GOOGL"].accrued_qty, may["GOOGL"].average_price, may["GOOGL"].cost) == (9.0, 68.73, 618.6)
+    timeline = {r.date: r for r in timeline_report(inputs, "USD", 30, END).collect()}
+    for day, row in timeline.items():
+        details = [r for r in rows if r.date == day]
+        assert sum(r.market_value for r in details) == pytest.approx(row.market_value, abs=0.01 * len(details))
+        assert sum(r.cost for r in details) == pytest.approx(row.portfolio_cost, abs=0.01 * len(details))
+    assert {r.date for r in rows} == set(timeline)
