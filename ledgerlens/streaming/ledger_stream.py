@@ -16,6 +16,11 @@ reads both folders and merges every micro-batch into the ledger table with
   old export of any account still merges under the same rule as a one-off
   refresh, and no row is discarded as late.  No watermark is used: it would
   drop a new account's old history.
+* The history is written once, range-partitioned and sorted by date, with
+  its resume dates and largest ``seq`` beside it.  A batch then reads only
+  the history from its accounts' earliest resume date on (files and row
+  groups before it are skipped) plus the appended partitions, so its cost
+  follows the batch, not the size of the ledger.
 
 Rejected lines go to a quarantine table partitioned the same way.
 """
@@ -25,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerlens.operators.ledger import dedupe_ledger
 from ledgerlens.plans.refresh import new_ledger_rows, resume_dates
@@ -35,6 +40,11 @@ from ledgerlens.sources.sinks import write_batch_partition
 from ledgerlens.sources.tables import path_exists, read_parquet_or_empty
 
 STORED_BATCH = -1
+# Side tables next to the ledger's partitions; names starting with "_" are
+# skipped when the ledger itself is read.
+RESUME_DATES = "_resume_dates"
+STORED_MAX_SEQ = "_stored_max_seq"
+RESUME_SCHEMA = StructType([StructField("account_id", LongType()), StructField("resume_from", DateType())])
 SCHWAB_COLUMNS = SCHWAB_ROWS.fieldNames()
 T212_COLUMNS = T212_LINES.fieldNames()
 
@@ -88,13 +98,25 @@ class LedgerMerge:
         try:
             schwab_rows = batch.where(F.col("broker") == "schwab").select(*SCHWAB_COLUMNS)
             t212_lines = batch.where(F.col("broker") == "t212").select(*T212_COLUMNS)
-            prior = _before(spark, self.table_path, LEDGER_TABLE, batch_id)
-            resume = resume_dates(prior.where(F.col("batch_id") == STORED_BATCH), "account_id")
             new_rows = exports.ledger_from_exports(
                 exports.load_schwab_exports(schwab_rows), exports.load_t212_exports(t212_lines)
             )
-            appended = new_ledger_rows(prior.select(*LEDGER_COLUMNS), new_rows, resume)
-            offset = prior.select(F.coalesce(F.max("seq"), F.lit(0)) + 1).scalar()
+            prior = _before(spark, self.table_path, LEDGER_TABLE, batch_id)
+            stored = prior.where(F.col("batch_id") == STORED_BATCH)
+            appended_before = prior.where(F.col("batch_id") > STORED_BATCH)
+            resume = read_parquet_or_empty(spark, f"{self.table_path}/{RESUME_DATES}", RESUME_SCHEMA)
+            # Only stored rows on or after the earliest resume date of this batch's
+            # accounts can equal a new row; the static bound skips the rest of the
+            # date-sorted history at the scan.
+            floor = new_rows.join(resume, "account_id").agg(F.min("resume_from")).first()[0]
+            if floor is not None:
+                stored = stored.where(F.col("date") >= F.lit(floor))
+            tail = stored.unionByName(appended_before).select(*LEDGER_COLUMNS)
+            appended = new_ledger_rows(tail, new_rows, resume)
+            offset = F.greatest(
+                F.lit(_stored_max_seq(spark, self.table_path)),
+                appended_before.select(F.max("seq")).scalar(),
+            ) + 1
             write_batch_partition(exports.assign_seq(appended, offset=offset), self.table_path, batch_id)
 
             rejected = exports.quarantine_export_rows(schwab_rows, t212_lines)
@@ -105,6 +127,24 @@ class LedgerMerge:
             batch.unpersist()
 
 
+def _stored_max_seq(spark: SparkSession, table_path: str) -> int:
+    row = spark.read.parquet(f"{table_path}/{STORED_MAX_SEQ}").first()
+    return row[0] if row is not None and row[0] is not None else 0
+
+
+def _bootstrap(spark: SparkSession, stored: DataFrame, table_path: str) -> None:
+    """Write the stored history once: date-sorted, with its resume dates and largest seq."""
+    if path_exists(spark, f"{table_path}/{STORED_MAX_SEQ}"):
+        return
+    history = dedupe_ledger(stored.select(*LEDGER_COLUMNS))
+    write_batch_partition(history.repartitionByRange("date").sortWithinPartitions("date"), table_path, STORED_BATCH)
+    written = spark.read.schema(LEDGER_TABLE).parquet(table_path).where(F.col("batch_id") == STORED_BATCH)
+    resume_dates(written, "account_id").write.mode("overwrite").parquet(f"{table_path}/{RESUME_DATES}")
+    written.select(F.max("seq").alias("max_seq")).write.mode("overwrite").parquet(
+        f"{table_path}/{STORED_MAX_SEQ}"
+    )
+
+
 def start_ledger_stream(
     spark: SparkSession,
     stored: DataFrame,
@@ -122,8 +162,7 @@ def start_ledger_stream(
     history partition; later starts keep it.  With ``available_now`` the query
     processes every landed file and stops; otherwise it polls for new files.
     """
-    if not path_exists(spark, f"{table_path}/batch_id={STORED_BATCH}"):
-        write_batch_partition(dedupe_ledger(stored.select(*LEDGER_COLUMNS)), table_path, STORED_BATCH)
+    _bootstrap(spark, stored, table_path)
     writer = (
         export_line_stream(spark, schwab_dir, t212_dir, max_files_per_trigger)
         .writeStream.foreachBatch(LedgerMerge(table_path, quarantine_path))
