@@ -146,13 +146,19 @@ def replay_positions(events: DataFrame, bucket: str | None = None) -> DataFrame:
 def replay_events(ledger: DataFrame, splits: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """The replay input: usable trades (dated on or before ``as_of`` if given) plus all splits.
 
-    Splits are injected for every position whatever their date, so a split
-    after ``as_of`` still adjusts the position, as the reports expect.
+    Market splits are injected for every position whatever their date, so a
+    split after ``as_of`` still adjusts the position, as the reports expect.
+    Split rows already in the ledger (with a positive ratio) count the same way.
     """
     trades = usable_trades(ledger)
     if as_of is not None:
         trades = trades.where(F.col("date") <= F.lit(as_of))
-    return trades.select(*REPLAY_COLUMNS).unionByName(split_rows(ledger, splits).select(*REPLAY_COLUMNS))
+    stored_splits = ledger.where((F.col("action") == SPLIT) & (F.col("qty") > 0))
+    return (
+        trades.select(*REPLAY_COLUMNS)
+        .unionByName(stored_splits.select(*REPLAY_COLUMNS))
+        .unionByName(split_rows(ledger, splits).select(*REPLAY_COLUMNS))
+    )
 
 
 def running_cost_basis(ledger: DataFrame, splits: DataFrame) -> DataFrame:
@@ -177,6 +183,9 @@ def replay_sql_ctes(trade_filter: str = "") -> str:
     SELECT account_id, ticker, currency, date, seq, action, qty, price, amount FROM deduped
     WHERE action IN ('Buy', 'Sell') AND qty IS NOT NULL AND price IS NOT NULL {trade_filter}
     UNION ALL
+    SELECT account_id, ticker, currency, date, seq, action, qty, price, amount FROM deduped
+    WHERE action = 'Split' AND qty > 0
+    UNION ALL
     SELECT account_id, ticker, currency, date, seq, action, qty, price, amount FROM split_rows
 ),
 ordered AS (

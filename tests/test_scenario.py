@@ -196,3 +196,14 @@ def test_holdings_timeline_details_the_timeline(inputs):
         assert sum(r.market_value for r in details) == pytest.approx(row.market_value, abs=0.01 * len(details))
         assert sum(r.cost for r in details) == pytest.approx(row.portfolio_cost, abs=0.01 * len(details))
     assert {r.date for r in rows} == set(timeline)
+
+
+def test_split_stored_in_the_ledger_is_replayed(spark):
+    rows = [
+        (1, 1, dt.date(2024, 1, 2), "Buy", "X", 10.0, 5.0, 50.0, 0.0, 0.0, "Usa", "USD", "Stock"),
+        (1, 2, dt.date(2030, 1, 2), "Split", "X", 2.0, 0.0, 0.0, 0.0, 0.0, "NA", "USD", "Stock"),
+    ]
+    ledger = spark.createDataFrame(rows, LEDGER)
+    splits = spark.createDataFrame([], "ticker string, date date, ratio double")
+    latest = latest_cost_basis(ledger, splits, dt.date(2024, 6, 1)).collect()
+    assert [(r.average_price, r.accrued_qty) for r in latest] == [(2.5, 20.0)]
