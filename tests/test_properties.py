@@ -1,5 +1,8 @@
 """Properties that hold whatever the data: order and partitioning do not matter,
-accounts do not affect each other, and a split preserves cost."""
+accounts do not affect each other, and a split preserves cost.
+
+The generated trades are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -52,7 +55,7 @@ trade = st.tuples(
 )
 
 
-def _replay_reference(events):
+def _plain_fold(events):
     """Plain-Python replay of one position's (action, qty, price) rows."""
     avg = held = 0.0
     states = []
@@ -87,7 +90,7 @@ def test_replay_matches_plain_fold_and_split_preserves_cost(spark, trades, ratio
         splits = spark.createDataFrame([("T", split_day, ratio)], "ticker string, date date, ratio double")
         replayed = replay_positions(replay_events(ledger, splits)).where("account_id = 1").orderBy("date", "seq")
         got = [(r.average_price, r.accrued_qty) for r in replayed.collect()]
-        expected = _replay_reference(trades + [("Split", ratio, 0.0)])
+        expected = _plain_fold(trades + [("Split", ratio, 0.0)])
         assert got == expected
         before, after = expected[-2], expected[-1]
         assert abs(before[0] * before[1] - after[0] * after[1]) <= 1e-9 * max(1.0, abs(before[0] * before[1]))
