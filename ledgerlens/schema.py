@@ -7,7 +7,6 @@ with a missing or re-typed column fails loudly at the scan.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -22,27 +21,27 @@ def _struct(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-S, D, L, F, TS, B = StringType(), DateType(), LongType(), DoubleType(), TimestampType(), BooleanType()
+TEXT, DATE, LONG, DOUBLE, TIMESTAMP = StringType(), DateType(), LongType(), DoubleType(), TimestampType()
 
 INSTRUMENTS = _struct(
-    ("ticker", S), ("isin", S), ("name", S), ("country", S), ("listed_on", D), ("delisted_on", D)
+    ("ticker", TEXT), ("isin", TEXT), ("name", TEXT), ("country", TEXT), ("listed_on", DATE), ("delisted_on", DATE)
 )
-BARS = _struct(("symbol", S), ("ts", L), ("close", F), ("volume", L), ("loaded_at", TS))
+BARS = _struct(("symbol", TEXT), ("ts", LONG), ("close", DOUBLE), ("volume", LONG), ("loaded_at", TIMESTAMP))
 SPLIT_EVENTS = _struct(
-    ("symbol", S), ("ts", L), ("numerator", F), ("denominator", F), ("loaded_at", TS)
+    ("symbol", TEXT), ("ts", LONG), ("numerator", DOUBLE), ("denominator", DOUBLE), ("loaded_at", TIMESTAMP)
 )
-DIVIDEND_EVENTS = _struct(("symbol", S), ("ts", L), ("amount", F), ("loaded_at", TS))
+DIVIDEND_EVENTS = _struct(("symbol", TEXT), ("ts", LONG), ("amount", DOUBLE), ("loaded_at", TIMESTAMP))
 LEDGER_ENTRIES = _struct(
-    ("account_id", L), ("seq", L), ("date", D), ("action", S), ("ticker", S), ("qty", F),
-    ("price", F), ("amount", F), ("tax", F), ("commission", F), ("country", S),
-    ("currency", S), ("type", S), ("loaded_at", TS),
+    ("account_id", LONG), ("seq", LONG), ("date", DATE), ("action", TEXT), ("ticker", TEXT), ("qty", DOUBLE),
+    ("price", DOUBLE), ("amount", DOUBLE), ("tax", DOUBLE), ("commission", DOUBLE), ("country", TEXT),
+    ("currency", TEXT), ("type", TEXT), ("loaded_at", TIMESTAMP),
 )
 SCHWAB_ROWS = _struct(
-    ("account_id", L), ("file_path", S), ("line_no", L), ("date", S), ("action", S),
-    ("symbol", S), ("description", S), ("quantity", S), ("price", S), ("fees_comm", S),
-    ("amount", S),
+    ("account_id", LONG), ("file_path", TEXT), ("line_no", LONG), ("date", TEXT), ("action", TEXT),
+    ("symbol", TEXT), ("description", TEXT), ("quantity", TEXT), ("price", TEXT), ("fees_comm", TEXT),
+    ("amount", TEXT),
 )
-T212_LINES = _struct(("account_id", L), ("file_path", S), ("line_no", L), ("line", S))
+T212_LINES = _struct(("account_id", LONG), ("file_path", TEXT), ("line_no", LONG), ("line", TEXT))
 
 RAW_TABLES = {
     "instruments": INSTRUMENTS,
@@ -62,16 +61,16 @@ EVENT_COLUMNS = [
 # A ledger row: the account, its order key, then the event.
 LEDGER_COLUMNS = ["account_id", "seq", *EVENT_COLUMNS]
 LEDGER = _struct(
-    ("account_id", L), ("seq", L), ("date", D), ("action", S), ("ticker", S), ("qty", F),
-    ("price", F), ("amount", F), ("tax", F), ("commission", F), ("country", S),
-    ("currency", S), ("type", S),
+    ("account_id", LONG), ("seq", LONG), ("date", DATE), ("action", TEXT), ("ticker", TEXT), ("qty", DOUBLE),
+    ("price", DOUBLE), ("amount", DOUBLE), ("tax", DOUBLE), ("commission", DOUBLE), ("country", TEXT),
+    ("currency", TEXT), ("type", TEXT),
 )
 
 # Market tables after normalisation.
-QUOTES = _struct(("ticker", S), ("date", D), ("price", F), ("currency", S))
-FX_RATES = _struct(("date", D), ("from_currency", S), ("to_currency", S), ("rate", F))
-SPLITS = _struct(("ticker", S), ("date", D), ("ratio", F))
-MARKET_DIVIDENDS = _struct(("ticker", S), ("date", D), ("price", F), ("currency", S))
+QUOTES = _struct(("ticker", TEXT), ("date", DATE), ("price", DOUBLE), ("currency", TEXT))
+FX_RATES = _struct(("date", DATE), ("from_currency", TEXT), ("to_currency", TEXT), ("rate", DOUBLE))
+SPLITS = _struct(("ticker", TEXT), ("date", DATE), ("ratio", DOUBLE))
+MARKET_DIVIDENDS = _struct(("ticker", TEXT), ("date", DATE), ("price", DOUBLE), ("currency", TEXT))
 
 # Ledger actions, spelled as stored.
 BUY, SELL, SPLIT, DIVIDEND, DEPOSIT, TAX, FEE, INTEREST, WITHDRAW, IGNORE = (
