@@ -46,7 +46,7 @@ def year_month_pivot_sql(source: str, value: str) -> str:
         for i, name in enumerate(MONTHS)
     )
     totals = ", ".join(f"sum({name})" for name in MONTHS)
-    rounded = ", ".join(f"round({name}, 2) AS {name}" for name in MONTHS)
+    rounded = ", ".join(f"CAST(round(CAST(CAST({name} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS {name}" for name in MONTHS)
     row_total = " + ".join(MONTHS)
     return f"""by_year AS (
     SELECT account_id, strftime(date, '%Y') AS year,
@@ -58,4 +58,4 @@ pivoted AS (
     UNION ALL
     SELECT account_id, 'Total', {totals} FROM by_year GROUP BY account_id
 )
-SELECT account_id, year, {rounded}, round({row_total}, 2) AS total FROM pivoted"""
+SELECT account_id, year, {rounded}, CAST(round(CAST(CAST({row_total} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS total FROM pivoted"""
