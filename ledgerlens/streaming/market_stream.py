@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions import date_of_epoch_seconds
-from ledgerlens.operators.market import instrument_attributes
+from ledgerlens.operators.market import NORMALIZED_QUOTES_SQL, instrument_attributes
 from ledgerlens.schema import BARS, DIVIDEND_EVENTS, SPLIT_EVENTS
 from ledgerlens.sources.sinks import write_batch_partition
 from ledgerlens.sources.tables import read_parquet_or_empty
@@ -128,3 +128,8 @@ def start_market_stream(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# Reference SQL for tests (DuckDB): once every landed row is folded in, the
+# published quotes equal the batch normalisation of all bars.
+FOLDED_QUOTES_SQL = NORMALIZED_QUOTES_SQL
