@@ -310,9 +310,10 @@ def ledger_from_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger with fresh export rows merged in, published as the new ledger."""
-    merged = refresh.refresh_ledger(
-        read_table(spark, data_dir, "ledger_entries"), _exported_ledger(spark, data_dir)
+    new_events = exports.exported_events(
+        read_table(spark, data_dir, "schwab_rows"), read_table(spark, data_dir, "t212_lines")
     )
+    merged = refresh.refresh_ledger(read_table(spark, data_dir, "ledger_entries"), new_events)
     return _publish(spark, merged, "ledger")
 
 

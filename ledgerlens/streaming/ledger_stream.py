@@ -98,9 +98,7 @@ class LedgerMerge:
         try:
             schwab_rows = batch.where(F.col("broker") == "schwab").select(*SCHWAB_COLUMNS)
             t212_lines = batch.where(F.col("broker") == "t212").select(*T212_COLUMNS)
-            new_rows = exports.ledger_from_exports(
-                exports.load_schwab_exports(schwab_rows), exports.load_t212_exports(t212_lines)
-            )
+            new_rows = exports.exported_events(schwab_rows, t212_lines)
             prior = _before(spark, self.table_path, LEDGER_TABLE, batch_id)
             stored = prior.where(F.col("batch_id") == STORED_BATCH)
             appended_before = prior.where(F.col("batch_id") > STORED_BATCH)
