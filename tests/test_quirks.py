@@ -131,3 +131,15 @@ def test_timeline_step_must_be_positive(spark):
     inputs = _inputs(spark, [_row(1, dt.date(2024, 1, 2), "Buy", "X", 1.0, 1.0)])
     with pytest.raises(ValueError):
         snapshot_grid(inputs.ledger, 0, DAY)
+
+
+def test_timeline_applies_split_stored_in_the_ledger_after_the_snapshot(spark):
+    inputs = _inputs(
+        spark,
+        [_row(1, dt.date(2024, 1, 2), "Buy", "X", 10.0, 5.0),
+         _row(2, dt.date(2024, 3, 1), "Split", "X", 2.0, 0.0)],
+        quotes=[("X", dt.date(2024, 1, 2), 3.0, "USD")],
+    )
+    rows = {r.date: r for r in timeline_report(inputs, "USD", 30, dt.date(2024, 3, 1)).collect()}
+    first = rows[dt.date(2024, 1, 2)]
+    assert (first.portfolio_cost, first.market_value) == (50.0, 60.0)  # 20 shares at 3 after the split
