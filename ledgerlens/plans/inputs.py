@@ -34,19 +34,16 @@ def report_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
     )
 
 
-def materialized_inputs(inputs: ReportInputs) -> ReportInputs:
-    """The same inputs checkpointed once to the shared folder.
+def materialized_inputs(
+    inputs: ReportInputs, tables: tuple[str, ...] = ("ledger", "fx_rates")
+) -> ReportInputs:
+    """The same inputs with ``tables`` stored once in the shared folder.
 
-    A report reads the cleaned ledger and market tables in several branches,
+    A report reads the cleaned ledger (and the rates) in several branches,
     each needing different columns, so the optimizer cannot share one
-    deduplication shuffle between them.  Checkpointing runs each cleaning
+    deduplication shuffle between them.  Storing them runs each cleaning
     shuffle once; every branch then scans only the columns it needs from the
-    stored copy, and the lineage back to the raw tables is cut.
+    stored copy, and the lineage back to the raw tables is cut.  Tables read
+    by a single branch are better left lazy.
     """
-    return replace(
-        inputs,
-        ledger=materialize(inputs.ledger),
-        quotes=materialize(inputs.quotes),
-        fx_rates=materialize(inputs.fx_rates),
-        splits=materialize(inputs.splits),
-    )
+    return replace(inputs, **{name: materialize(getattr(inputs, name), name) for name in tables})
