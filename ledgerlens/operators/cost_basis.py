@@ -128,6 +128,9 @@ def replay_positions(events: DataFrame, bucket: str | None = None) -> DataFrame:
     Split with ratio q: avg /= q, held *= q.
     """
     columns = REPLAY_COLUMNS + ([bucket] if bucket else [])
+    # Hash partitioning by position: one pass, and a heavy position shares its
+    # partition with only 1/N of the others.  (Range partitioning would isolate
+    # it completely but evaluates the input twice to sample the bounds.)
     ordered = (
         events.select(*columns)
         .repartition(*POSITION_KEY)
