@@ -98,3 +98,29 @@ def test_replay_matches_plain_fold_and_split_preserves_cost(spark, trades, ratio
         assert sorted(r.account_id for r in flags) == [1, 2]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_hot_position_streams_through_small_batches(spark):
+    """One position holding most rows is folded batch by batch, with its neighbours intact."""
+    rng = random.Random(7)
+    hot = [("Buy" if rng.random() < 0.6 else "Sell", round(rng.uniform(0.1, 5), 4), round(rng.uniform(1, 100), 2))
+           for _ in range(20000)]
+    start = dt.date(2000, 1, 1)
+    rows = [
+        (1, i, start + dt.timedelta(days=i // 5), action, "HOT", q, p, q * p, 0.0, 0.0, "Usa", "USD", "Stock")
+        for i, (action, q, p) in enumerate(hot)
+    ]
+    rows += [(2 + i, i, start, "Buy", "COLD", 1.0, 2.0, 2.0, 0.0, 0.0, "Usa", "USD", "Stock") for i in range(50)]
+    ledger = spark.createDataFrame(rows, LEDGER)
+    splits = spark.createDataFrame([], "ticker string, date date, ratio double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+    try:
+        final = {
+            (r.account_id, r.ticker): (r.average_price, r.accrued_qty)
+            for r in replay_positions(replay_events(ledger, splits)).where("is_last").collect()
+        }
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert final[(1, "HOT")] == _plain_fold(hot)[-1]
+    assert len(final) == 51
+    assert all(final[(2 + i, "COLD")] == (2.0, 1.0) for i in range(50))
