@@ -363,6 +363,11 @@ def holdings_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_fx_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate used for each currency on every timeline date, for auditing conversions."""
+    return timeline.snapshot_fx_rates(report_inputs(spark, data_dir), TARGET, STEP_DAYS, TIMELINE_END)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio report: the main dashboard table."""
     return portfolio_report_job(spark, data_dir).orderBy("account_id", "ticker")
