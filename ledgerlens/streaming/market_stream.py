@@ -3,25 +3,28 @@
 Rows may arrive in any order and grouping, and a revised close may arrive
 after newer days.  Each micro-batch reduces its own rows to one candidate per
 (ticker, day) that keeps its load time, and writes them to a candidate log
-partitioned by ``batch_id`` (a replayed batch overwrites its own partition).
-The published quotes, splits and dividends are then rebuilt from the log
-with the same newest-load-wins rule as the batch normalisers, so a stale
-reload never replaces a newer row and no row is discarded as late.
+partitioned by batch and ticker bucket (a replayed batch overwrites its own
+partitions).  The buckets the batch touched are then rebuilt from the log
+with the same newest-load-wins rule as the batch normalisers and replaced in
+the published quotes, splits and dividends, so a stale reload never replaces
+a newer row, no row is discarded as late, and a sparse batch rewrites only a
+small part of each table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions import date_of_epoch_seconds
 from ledgerlens.operators.market import NORMALIZED_QUOTES_SQL, instrument_attributes
-from ledgerlens.schema import BARS, DIVIDEND_EVENTS, SPLIT_EVENTS
-from ledgerlens.sources.sinks import write_batch_partition
+from ledgerlens.schema import BARS, DIVIDEND_EVENTS, MARKET_DIVIDENDS, QUOTES, SPLIT_EVENTS, SPLITS
 from ledgerlens.sources.tables import read_parquet_or_empty
 
+PUBLISHED_SCHEMAS = {"quotes": QUOTES, "splits": SPLITS, "market_dividends": MARKET_DIVIDENDS}
+
 # Per published table: the raw source, its value column, and the published columns.
 TABLES = {
     "quotes": ("bars", "close", ["price", "currency"]),
@@ -87,8 +90,39 @@ def publish_from_log(log: DataFrame, table: str) -> DataFrame:
     return best.select("ticker", "date", *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
+# Tickers are spread over this many buckets; the log and the published tables
+# are partitioned by bucket so a micro-batch rebuilds only the buckets it touches.
+TICKER_BUCKETS = 64
+
+
+def ticker_bucket(ticker: Column) -> Column:
+    return F.pmod(F.hash(ticker), F.lit(TICKER_BUCKETS))
+
+
+def _replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+
+
+def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A published market table (quotes, splits or market_dividends) as plain rows."""
+    schema = PUBLISHED_SCHEMAS[table]
+    full = StructType(schema.fields + [StructField("bucket", IntegerType())])
+    return read_parquet_or_empty(spark, f"{out_dir}/{table}", full).select(*schema.fieldNames())
+
+
 class MarketFold:
-    """``foreachBatch`` handler folding one micro-batch into the market tables."""
+    """``foreachBatch`` handler folding one micro-batch into the market tables.
+
+    The batch's candidates go to log partition (batch, bucket); then only the
+    buckets the batch touched are rebuilt from every batch's log rows in those
+    buckets and replaced in the published table.  Rebuilding from the log,
+    not from the published rows, keeps a replayed batch idempotent.
+    """
 
     def __init__(self, instruments: DataFrame, out_dir: str):
         self.venues = instrument_attributes(instruments).where(F.col("venue_symbol").isNotNull())
@@ -100,11 +134,19 @@ class MarketFold:
         try:
             for table in TABLES:
                 log_path = f"{self.out_dir}/log/{table}"
-                found = candidates(batch, self.venues, table)
-                write_batch_partition(found, log_path, batch_id)
-                schema = StructType(found.schema.fields + [StructField("batch_id", IntegerType())])
-                log = read_parquet_or_empty(spark, log_path, schema)
-                publish_from_log(log, table).write.mode("overwrite").parquet(f"{self.out_dir}/{table}")
+                found = candidates(batch, self.venues, table).withColumns(
+                    {"batch_id": F.lit(batch_id), "bucket": ticker_bucket(F.col("ticker"))}
+                ).persist()
+                # at most TICKER_BUCKETS values reach the driver
+                touched = [r.bucket for r in found.select("bucket").distinct().collect()]
+                if touched:
+                    _replace_partitions(found, log_path, ["batch_id", "bucket"])
+                    log = spark.read.schema(found.schema).parquet(log_path).where(
+                        F.col("bucket").isin(touched)
+                    )
+                    rebuilt = publish_from_log(log, table).withColumn("bucket", ticker_bucket(F.col("ticker")))
+                    _replace_partitions(rebuilt, f"{self.out_dir}/{table}", ["bucket"])
+                found.unpersist()
         finally:
             batch.unpersist()
 

@@ -6,7 +6,6 @@ The export lines and market rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 from ledgerlens.operators.market import normalize_quotes
@@ -14,7 +13,7 @@ from ledgerlens.plans.refresh import refresh_ledger
 from ledgerlens.schema import BARS, DIVIDEND_EVENTS, INSTRUMENTS, LEDGER, SCHWAB_ROWS, SPLIT_EVENTS, T212_LINES
 from ledgerlens.sources import exports
 from ledgerlens.streaming.ledger_stream import read_ledger, start_ledger_stream
-from ledgerlens.streaming.market_stream import start_market_stream
+from ledgerlens.streaming.market_stream import read_published, start_market_stream
 
 H = "Action,Time,ISIN,Ticker,Name,No. of shares,Price / share,Total,Notes,ID"
 
@@ -107,11 +106,12 @@ def test_stream_market_newest_load_wins_in_any_order(spark):
             f"{run}/tables", f"{run}/checkpoint", max_files_per_trigger=1,
         )
         query.awaitTermination()
-    streamed = {(r.ticker, r.date): (r.price, r.currency) for r in spark.read.parquet(f"{run}/tables/quotes").collect()}
+    streamed = {(r.ticker, r.date): (r.price, r.currency)
+                for r in read_published(spark, f"{run}/tables", "quotes").collect()}
     batch = {(r.ticker, r.date): (r.price, r.currency)
              for r in normalize_quotes(spark.createDataFrame(all_bars, BARS), instruments).collect()}
     assert streamed == batch
     assert streamed[("ABC", day1)] == (11.0, "USD")
     assert streamed[("ABC", day2)] == (20.0, "USD")
     assert streamed[("LDN", day1)] == (15.0, "GBP")
-    assert os.path.isdir(f"{run}/tables/splits")
+    assert read_published(spark, f"{run}/tables", "splits").count() == 0
