@@ -69,3 +69,10 @@ def test_rate_lookup_is_broadcast(spark, sf001):
 def test_dedupe_aggregates_before_the_shuffle(spark, sf001):
     plan = formatted(jobs.dedupe_ledger_job(spark, sf001))
     assert re.search(r"HashAggregate.*\n.*partial_min\(seq", plan) or "partial_min(seq" in plan
+
+
+@pytest.mark.parametrize("name", REPORTS + ["holdings_timeline_job", "snapshot_fx_rates_job"])
+def test_every_window_is_partitioned(spark, sf001, name):
+    plan = executed_plan(getattr(jobs, name)(spark, sf001))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert all(not re.search(r"\], \[\], \[", line) for line in windows), windows
