@@ -194,15 +194,21 @@ def decoded(ids: Column, spark: SparkSession, ranks: dict[bytes, int]) -> Column
     return F.arrow_udf(decode, "binary")(ids)
 
 
-def token_round_trip_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every stored document, decode the ids again, and return digests of both."""
+def token_round_trip(docs: DataFrame, spark: SparkSession, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with ids (packed), n_tokens, and the bytes that the ids decode to.
+
+    The rank file lies in ``tokenizer_dir``, by default the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    coded = docs.select("doc_id", token_ids(F.col("text"), spark, ranks).alias("ids"))
-    both = coded.select("doc_id", "ids", decoded(F.col("ids"), spark, ranks).alias("bytes"))
-    return both.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+    coded = docs.withColumn("ids", token_ids(F.col("text"), spark, ranks))
+    return coded.withColumns(
+        {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "decoded": decoded(F.col("ids"), spark, ranks)}
+    )
+
+
+def token_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every stored document, decode the ids again, and return digests of both."""
+    return token_round_trip(read_documents(spark, data_dir).select("doc_id", "text"), spark).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
