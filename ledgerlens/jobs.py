@@ -19,7 +19,7 @@ from ledgerlens.operators import asof, cash, cost_basis, currency, income, ledge
 from ledgerlens.operators import pivot, positions, realized
 from ledgerlens.plans import portfolio, publish, refresh, summary, timeline
 from ledgerlens.plans.inputs import materialized_inputs, report_inputs
-from ledgerlens.session import new_output_dir
+from ledgerlens.session import new_output_dir, shared_dir
 from ledgerlens.sources import exports
 from ledgerlens.sources.sinks import write_and_read
 from ledgerlens.sources.tables import read_parquet_or_empty, read_table
@@ -349,9 +349,12 @@ def refresh_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the six dashboard datasets and return each one's row count."""
+    """Write the six dashboard datasets and return each one's row count.
+
+    They lie in ``reports/<name>`` of the shared folder, where each run replaces the last.
+    """
     return publish.publish_reports(
-        report_inputs(spark, data_dir), new_output_dir(spark, "reports"),
+        report_inputs(spark, data_dir), f"{shared_dir(spark)}/reports",
         TARGET, AS_OF, STEP_DAYS, TIMELINE_END,
     )
 

@@ -17,12 +17,12 @@ def write_dataset(
 
     Text formats carry a header line.  ``partition_sort`` sorts rows within
     each task's output (for example by date within each account) without a
-    global sort; ``partition_by`` clusters rows by those keys first so that
-    each key's rows are written, sorted, by one task.
+    global sort; ``partition_by`` deals rows out by ranges of those keys first,
+    so files follow one another in their order and a large key spans several.
     """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.repartitionByRange(*partition_by)
     if partition_sort:
         out = out.sortWithinPartitions(*partition_sort)
     writer = out.write.mode("overwrite").format(fmt)

@@ -47,6 +47,8 @@ STORED_MAX_SEQ = "_stored_max_seq"
 RESUME_SCHEMA = StructType([StructField("account_id", LongType()), StructField("resume_from", DateType())])
 SCHWAB_COLUMNS = SCHWAB_ROWS.fieldNames()
 T212_COLUMNS = T212_LINES.fieldNames()
+# A file delivered twice in one micro-batch brings copies of its lines.
+LINE_KEY = ["file_path", "line_no"]
 
 
 def export_line_stream(
@@ -96,8 +98,8 @@ class LedgerMerge:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            schwab_rows = batch.where(F.col("broker") == "schwab").select(*SCHWAB_COLUMNS)
-            t212_lines = batch.where(F.col("broker") == "t212").select(*T212_COLUMNS)
+            schwab_rows = batch.where(F.col("broker") == "schwab").select(*SCHWAB_COLUMNS).dropDuplicates(LINE_KEY)
+            t212_lines = batch.where(F.col("broker") == "t212").select(*T212_COLUMNS).dropDuplicates(LINE_KEY)
             new_rows = exports.exported_events(schwab_rows, t212_lines)
             prior = _before(spark, self.table_path, LEDGER_TABLE, batch_id)
             stored = prior.where(F.col("batch_id") == STORED_BATCH)
@@ -131,8 +133,12 @@ def _stored_max_seq(spark: SparkSession, table_path: str) -> int:
 
 
 def _bootstrap(spark: SparkSession, stored: DataFrame, table_path: str) -> None:
-    """Write the stored history once: date-sorted, with its resume dates and largest seq."""
-    if path_exists(spark, f"{table_path}/{STORED_MAX_SEQ}"):
+    """Write the stored history once: date-sorted, with its resume dates and largest seq.
+
+    The last of the three writes leaves its success marker only when it is
+    complete, so a start stopped before that begins again from the first.
+    """
+    if path_exists(spark, f"{table_path}/{STORED_MAX_SEQ}/_SUCCESS"):
         return
     history = dedupe_ledger(stored.select(*LEDGER_COLUMNS))
     write_batch_partition(history.repartitionByRange("date").sortWithinPartitions("date"), table_path, STORED_BATCH)

@@ -1,6 +1,7 @@
 """A small two-ticker account with known answers, built in memory for the tests.
 
-All values are made up for the test.  One account deposits 1000 USD, trades
+The rows and the results expected of them are a known scenario and belong
+together; do not change one without the other.  One account deposits 1000 USD, trades
 GOOGL and APPL over six months, collects three dividends, and GOOGL splits
 one-for-two (ratio 0.5) on the last day.  Prices are flat: GOOGL 33.87 and
 APPL 103.95.

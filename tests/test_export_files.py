@@ -125,3 +125,14 @@ def test_market_tables_round_trip(spark):
     back = read_market_tables(spark, os.path.join(folder, "v1"))
     assert back["quotes"].collect() == quotes.collect()
     assert back["splits"].count() == 0
+
+
+def test_fields_beyond_any_width_are_read(spark):
+    names = [f"Extra {i}" for i in range(36)]
+    header = ",".join(["Action", "Time", "ISIN", "Ticker", "Name", "No. of shares", *names, "Price / share", "Total"])
+    line = ",".join(["Market buy", "2022-01-12 13:51:39", "US1", "ABC", '"Abc, ""A"" Plc"', "2", *[""] * 36, "3", "6.00"])
+    lines = spark.createDataFrame(
+        [(1, "t/1/a.csv", 1, header), (1, "t/1/a.csv", 2, line)], "account_id long, file_path string, line_no long, line string"
+    )
+    row = exports.load_t212_exports(lines).first()
+    assert (row["ticker"], row["qty"], row["price"], row["amount"]) == ("ABC", 2.0, 3.0, 6.0)

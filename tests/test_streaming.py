@@ -115,3 +115,15 @@ def test_stream_market_newest_load_wins_in_any_order(spark):
     assert streamed[("ABC", day2)] == (20.0, "USD")
     assert streamed[("LDN", day1)] == (15.0, "GBP")
     assert read_published(spark, f"{run}/tables", "splits").count() == 0
+
+
+def test_file_delivered_twice_at_once_is_quarantined_once(spark):
+    run = tempfile.mkdtemp(prefix="stream-twice-")
+    lines = [(2, "t/2/a.csv", 1, H), (2, "t/2/a.csv", 2, "Lending interest,2023-05-02 10:00:00,,,,,,0.1,,2")]
+    spark.createDataFrame([], SCHWAB_ROWS).write.parquet(f"{run}/schwab")
+    spark.createDataFrame(lines + lines, T212_LINES).coalesce(1).write.parquet(f"{run}/t212")
+    start_ledger_stream(
+        spark, spark.createDataFrame([], LEDGER), f"{run}/schwab", f"{run}/t212", f"{run}/ledger", f"{run}/rejected",
+        f"{run}/checkpoint",
+    ).awaitTermination()
+    assert spark.read.parquet(f"{run}/rejected").count() == 1
