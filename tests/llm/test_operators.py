@@ -168,12 +168,22 @@ def test_base_scores(documents):
         assert found[i]["score"] < 0
 
 
+def test_subwords_of_joined_words_equal_those_of_each_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.RANK_FILE), "rb") as lines:
+        subwords = lm_scoring.Subwords(lines.read())
+    for text in ("", "it's 12 we'll caf\u00e9", "a\u00a0 b \u00a0 \u00a0\u00a0 c\u3000 \u2003d", "\u00a0 \u00a0"):
+        words = lm_scoring.text_words(text)
+        ids, sizes = subwords(words)
+        own = [subwords.encode([w]).tolist() for w in words]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == own or not words
+
+
 def test_attention_scores_do_not_depend_on_what_follows():
-    model = attention.train([np.arange(60, dtype=np.uint8) % 5] * 3, 8, steps=60)
+    model = attention.train([np.arange(60, dtype=np.uint8) % 5] * 3, 16, steps=60)
     long = np.arange(50, dtype=np.uint8) % 5
     scores = [attention.log_probabilities(model, *attention.windows_of([t])[:2]).ravel() for t in (long, long[:21])]
     assert scores[0][:21] == pytest.approx(scores[1][:21], abs=1e-5)
-    assert scores[0][5:50].mean() > math.log(1 / 8)  # better than chance
+    assert scores[0][5:50].mean() > math.log(1 / 16)  # better than chance
 
 
 def test_token_files(spark, tmp_path):
