@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import asof, cash, cost_basis, currency, income, ledger, market
 from ledgerlens.operators import pivot, positions, realized
-from ledgerlens.plans import portfolio, publish, refresh, summary, timeline
+from ledgerlens.plans import performance, portfolio, publish, refresh, summary, timeline
 from ledgerlens.plans.inputs import materialized_inputs, report_inputs
 from ledgerlens.session import new_output_dir, shared_dir
 from ledgerlens.sources import exports
@@ -371,8 +371,29 @@ def snapshot_fx_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.snapshot_fx_rates(report_inputs(spark, data_dir), TARGET, STEP_DAYS, TIMELINE_END)
 
 
+def profit_by_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each investment has earned over its whole life, sold-out ones included."""
+    return performance.profit_by_ticker(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
+
+
+def money_weighted_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's yearly rate of return on the money paid in."""
+    return performance.money_weighted_return(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
+
+
+def valuation_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes and exchange rates behind every reported value, with their age and gaps."""
+    return performance.valuation_audit(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
+
+
+def dividend_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividends each account should have received against those in its ledger."""
+    dividends = market.normalize_market_dividends(
+        read_table(spark, data_dir, "dividend_events"), read_table(spark, data_dir, "instruments")
+    )
+    return performance.dividend_check(materialized_inputs(report_inputs(spark, data_dir)), dividends, TARGET, AS_OF)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio report: the main dashboard table."""
     return portfolio_report_job(spark, data_dir).orderBy("account_id", "ticker")
-
-
