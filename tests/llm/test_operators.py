@@ -137,6 +137,32 @@ def test_mixture_meets_its_targets(spark, documents):
     assert mixing.sample_mixture(documents).columns == documents.columns
 
 
+def test_one_small_cell_does_not_set_the_size_of_the_mix(spark):
+    # Made-up corpus: source "hot" has nearly all of language "x", and "b" one stray text of it.
+    rows = [("hot", "x")] * 400 + [("b", "x")] + [(s, lang) for s in "bcd" for lang in "yz"] * 130
+    docs = spark.createDataFrame([(i, "w " * 9, lang, s) for i, (s, lang) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    drawn, names = mixing.draw_documents(docs, mixing.mixture_rates(docs))
+    found = drawn.select("source", F.col(names["expected"]).alias("n")).toPandas()
+    assert found["n"].sum() == pytest.approx(mixing.MIX_SHARE * len(rows), rel=1e-4)
+    assert found["n"].max() <= 1
+    assert found["n"][found["source"] == "hot"].max() < found["n"][found["source"] == "c"].min()
+
+
+def test_full_cells_leave_their_share_to_others(spark):
+    cells = spark.createDataFrame(
+        [("a", "x", "p", 10), ("a", "y", "p", 90), ("b", "x", "p", 60), ("b", "y", "p", 40)],
+        "source string, lang string, topic string, tokens long",
+    )
+    sources = spark.createDataFrame([("a", 0.4), ("b", 0.6)], "source string, target double")
+    rates = mixing.rake(cells, sources, {"x": 0.6, "y": 0.4}, {"p": 1.0}, most_rate=1 / 100).toPandas()
+    share = rates["rate"] * rates["tokens"]
+    assert rates["rate"].max() <= 1 / 100
+    assert share.groupby(rates["source"]).sum().tolist() == pytest.approx([0.4, 0.6], abs=1e-5)
+    assert share.groupby(rates["lang"]).sum().tolist() == pytest.approx([0.6, 0.4], abs=1e-5)
+    with pytest.warns(UserWarning, match="lang 'x': 0.700000 instead of 0.900000"):
+        mixing.rake(cells, sources, {"x": 0.9, "y": 0.1}, {"p": 1.0}, most_rate=1 / 100)
+
+
 def test_shards(documents):
     found = sharding.deal_into_shards(documents, 3).toPandas()
     assert len(found) == documents.count()
