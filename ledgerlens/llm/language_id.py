@@ -257,8 +257,13 @@ def training_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts in which no language can be identified."""
+    """``docs`` without the texts in which no language can be identified.
+
+    Where no language was learned, every text with a letter stays.
+    """
     model = learn_languages(training_rows(docs))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"[\p{L}\p{M}]"))
     found = identify_language(F.col("text"), docs.sparkSession, model)
     return docs.filter(found["lang"] != UNKNOWN)
 

@@ -106,6 +106,11 @@ def test_languages_and_spans(spark, documents):
     assert [s["lang"] for s in labels["spans"]] == ["en", "de"]
 
 
+def test_texts_with_letters_stay_where_no_language_was_learned(documents):
+    kept = language_id.keep_identified(documents.withColumn("lang", F.lit(None).cast("string")))
+    assert {r["doc_id"] for r in kept.collect()} == {None, 0, 1, 2, 7, 8, 9, 10, 11, 12}
+
+
 def test_best_path_equals_trying_all_paths():
     import itertools
 
