@@ -199,6 +199,16 @@ def test_base_scores(documents):
         assert found[i]["score"] < 0
 
 
+def test_rare_words_count_in_both_scores(documents, monkeypatch):
+    docs = documents.select("doc_id", "text")
+    all_shared = rows_by_id(lm_scoring.score_documents(docs, docs, sample=10))
+    monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", 3)
+    few_shared = rows_by_id(lm_scoring.score_documents(docs, docs, sample=10))
+    for i, row in all_shared.items():
+        for column in ("n_known", "base_score", "score"):
+            assert few_shared[i][column] == pytest.approx(row[column], rel=1e-6)
+
+
 def test_subwords_of_joined_words_equal_those_of_each_word():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.RANK_FILE), "rb") as lines:
         subwords = lm_scoring.Subwords(lines.read())
