@@ -12,6 +12,7 @@ A text is split into pre-tokens, and each is encoded on its own in two tiers:
 Pre-tokens repeat a lot, so each Python worker remembers the ids of a bounded
 number of them.  Ids are packed as little-endian unsigned 32-bit integers, which is how
 training jobs store them and what built-in functions can hash and measure.
+One Python step both encodes and decodes, so a task needs one worker.
 
 A null text counts as empty and gives no ids.  Special tokens are never
 produced: their names in a text are ordinary text.
@@ -20,7 +21,6 @@ produced: their names in a text are ordinary text.
 from __future__ import annotations
 
 import base64
-import gc
 import heapq
 import os
 import struct
@@ -41,6 +41,9 @@ PRE_TOKENS = (
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD = 0xFFFFFFFFFFFFFFFF
+REMEMBERED_PIECES = 100_000
+TEXTS_AT_ONCE = 500
+CODED = pa.struct([("ids", pa.binary()), ("n_tokens", pa.int64()), ("decoded", pa.binary())])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -166,49 +169,39 @@ class PieceMemory(dict):
         return packed
 
 
-def token_ids(text: Column, spark: SparkSession, ranks: dict[bytes, int], remembered: int = 600_000) -> Column:
-    """The packed ids of each text."""
+def round_trip(
+    text: Column, spark: SparkSession, ranks: dict[bytes, int], remembered: int = REMEMBERED_PIECES
+) -> Column:
+    """A struct for each text: ``ids`` (packed), ``n_tokens``, and ``decoded``, the bytes that the ids stand for."""
     # A worker unpickles a broadcast value once, so the memory serves all its tasks.
     shared = spark.sparkContext.broadcast(PieceMemory(BytePairCodec(ranks), remembered))
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        gc.disable()  # nothing here forms cycles, and each collection would walk the whole memory
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = regex.compile(PRE_TOKENS).findall
-        packed = shared.value.__getitem__
-        for texts in batches:
-            yield pa.array((b"".join(map(packed, pieces(t.as_py() or ""))) for t in texts), pa.binary())
+        packed, token = shared.value.__getitem__, shared.value.codec.tokens.__getitem__
+        for batch in batches:
+            parts = [pa.array([], CODED)]
+            for begin in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = [b"".join(map(packed, pieces(t.as_py() or ""))) for t in batch[begin : begin + TEXTS_AT_ONCE]]
+                decoded = [b"".join(map(token, memoryview(i).cast("I"))) for i in ids]
+                columns = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(decoded, pa.binary())]
+                parts.append(pa.StructArray.from_arrays(columns, fields=list(CODED)))
+            yield pa.concat_arrays(parts)
 
-    return F.arrow_udf(encode, "binary")(text)
+    return F.arrow_udf(code, "ids binary, n_tokens bigint, decoded binary")(text)
 
 
-def decoded(ids: Column, spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """The bytes that packed ids stand for; an id outside the vocabulary is an error."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
-        for packed in batches:
-            values = (v.as_py() or b"" for v in packed)
-            yield pa.array((b"".join(map(token, memoryview(v).cast("I"))) for v in values), pa.binary())
-
-    return F.arrow_udf(decode, "binary")(ids)
-
-
-def token_round_trip(docs: DataFrame, spark: SparkSession, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` with ids (packed), n_tokens, and the bytes that the ids decode to.
-
-    The rank file lies in ``tokenizer_dir``, by default the folder that the
-    environment variable TOKENIZER_DIR names.
-    """
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = docs.withColumn("ids", token_ids(F.col("text"), spark, ranks))
-    return coded.withColumns(
-        {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "decoded": decoded(F.col("ids"), spark, ranks)}
-    )
+def tokenizer_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The ranks of the multilingual vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 def token_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every stored document, decode the ids again, and return digests of both."""
-    return token_round_trip(read_documents(spark, data_dir).select("doc_id", "text"), spark).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = round_trip(F.col("text"), spark, tokenizer_ranks())
+    return read_documents(spark, data_dir).select("doc_id", coded.alias("coded")).select(
+        "doc_id",
+        "coded.n_tokens",
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

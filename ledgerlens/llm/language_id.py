@@ -17,6 +17,7 @@ uses can be any of them.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,8 +32,8 @@ from ledgerlens.llm.corpus import read_documents, remainder
 UNKNOWN = "und"
 TRIPLE_BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
-LETTERS_AT_ONCE = 1 << 21
-WORDS_AT_ONCE = 1 << 21
+LETTERS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 20
 SCRIPT_SHARE = 0.01
 
 # First and last code points of scripts in wide use.  Letters elsewhere form one further group.
@@ -50,7 +51,7 @@ SCRIPTS = {
     "Georgian": [(0x10A0, 0x10FF)],
     "Hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7A3)],
     "Kana": [(0x3040, 0x30FF)],
-    "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x2FA1F)],
+    "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x3FFFF)],
 }
 OTHER_SCRIPT = len(SCRIPTS) + 1
 FEATURES = TRIPLE_BUCKETS + OTHER_SCRIPT + 1
@@ -67,7 +68,7 @@ class Alphabet:
 def unicode_alphabet() -> Alphabet:
     script = np.zeros(0x110000, np.uint8)
     lower = np.arange(0x110000, dtype=np.uint32)
-    for point in range(0x30000):
+    for point in range(sys.maxunicode + 1):
         if unicodedata.category(chr(point))[0] in "LM":
             script[point] = OTHER_SCRIPT
             small = chr(point).lower()

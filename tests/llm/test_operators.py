@@ -47,10 +47,13 @@ def test_saturated_filter_changes_nothing(documents):
 
 
 def test_byte_bpe_equals_tiktoken(spark, documents):
-    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    ranks = byte_bpe.tokenizer_ranks()
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    found = rows_by_id(byte_bpe.token_round_trip(documents, spark))
+    clashing = documents.withColumn("ids", F.lit(1))
+    found = clashing.select("*", byte_bpe.round_trip(F.col("text"), spark, ranks, remembered=5).alias("coded"))
+    assert found.limit(0).count() == 0 and clashing.limit(0).select(byte_bpe.round_trip(F.col("text"), spark, ranks)).count() == 0
+    found = {r["doc_id"]: r["coded"] for r in found.collect()}
     for i, text in texts_by_id(documents).items():
         ids = library.encode_ordinary(text)
         assert bytes(found[i]["ids"]) == struct.pack(f"<{len(ids)}I", *ids)
