@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_bpe import token_round_trip
+from ledgerlens.llm.byte_bpe import round_trip, tokenizer_ranks
 from ledgerlens.llm.corpus import read_documents
 from ledgerlens.llm.exact_dedup import drop_exact_copies
 from ledgerlens.llm.language_id import keep_identified
@@ -43,8 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, whose decoding gives its text back."""
-    coded = token_round_trip(docs.select("doc_id", "source", "lang", "text"), spark)
-    return coded.select("doc_id", "source", "lang", "n_tokens", "ids", (F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("restored"))
+    text = F.col("text")
+    coded = docs.select("doc_id", "source", "lang", "text", round_trip(text, spark, tokenizer_ranks()).alias("coded"))
+    restored = F.col("coded.decoded") == F.coalesce(text.cast("binary"), F.lit(b""))
+    return coded.select("doc_id", "source", "lang", "coded.n_tokens", "coded.ids", restored.alias("restored"))
 
 
 STAGES = [
