@@ -299,13 +299,19 @@ def quarantine_export_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, rejected, "rejected_export_lines")
 
 
-def _exported_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.ledger_from_exports(_schwab_ledger(spark, data_dir), _t212_ledger(spark, data_dir))
-
-
 def ledger_from_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ledger from every broker's exports."""
-    return _exported_ledger(spark, data_dir)
+    return exports.ledger_from_exports(read_table(spark, data_dir, "schwab_rows"), read_table(spark, data_dir, "t212_lines"))
+
+
+def load_export_folders(spark: SparkSession, schwab_dir: str, t212_dir: str, **patterns: str) -> DataFrame:
+    """The ledger of two folders of brokers' CSV files, published as a table; rejected lines become a table beside it.
+
+    ``patterns`` are those of ``read_export_lines``: where a path names the account, and which files to read.
+    """
+    ledger_rows, rejected = exports.load_export_folders(spark, schwab_dir, t212_dir, **patterns)
+    _publish(spark, rejected, "rejected_export_lines")
+    return _publish(spark, ledger_rows, "exported_ledger")
 
 
 def refresh_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:

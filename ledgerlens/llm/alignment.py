@@ -45,7 +45,8 @@ from ledgerlens.session import materialize
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 3 << 20
+UNITS_AT_ONCE = 5_000
 # Id pairs that every executor may hold; beyond that the join shuffles.
 MOST_BROADCAST_PAIRS = 4_000_000
 
@@ -114,8 +115,11 @@ class TokenizerPair:
 
     def encode(self, units: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """Ids of texts that begin with a space, which B puts there itself."""
-        a = self.a.encode_batch_fast(units, add_special_tokens=False)
-        return id_lists([e.ids for e in a]), id_lists(self.b.encode([u[1:] for u in units], num_threads=1))
+        a = []
+        for begin in range(0, len(units), UNITS_AT_ONCE):  # an encoding holds far more than its ids
+            part = self.a.encode_batch_fast(units[begin : begin + UNITS_AT_ONCE], add_special_tokens=False)
+            a += [e.ids for e in part]
+        return id_lists(a), id_lists(self.b.encode([u[1:] for u in units], num_threads=1))
 
 
 def read_tokenizers(tokenizer_dir: str | None = None) -> TokenizerPair:

@@ -19,9 +19,9 @@ from ledgerlens.operators.ledger import (
     select_actions,
     signed_flows,
 )
-from ledgerlens.schema import FX_RATES, LEDGER, QUOTES
+from ledgerlens.schema import FX_RATES, LEDGER, QUOTES, T212_LINES
 from ledgerlens.sources import exports, schwab
-from ledgerlens.sources.csv_lines import read_export_lines
+from ledgerlens.sources.csv_lines import read_export_lines, split_fields
 from ledgerlens.sources.sinks import write_market_tables
 from ledgerlens.sources.tables import read_market_tables
 
@@ -79,6 +79,76 @@ def test_read_t212_folder(spark, export_root):
     assert ledger["Deposit"].amount == 500.0 and ledger["Deposit"].account_id == 8
 
 
+def write_file(folder, name, text):
+    path = os.path.join(str(folder), name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as handle:
+        handle.write(text)
+
+
+def plain_records(text):
+    """(first line, record) by one pass over the characters; every line where the quotes do not balance."""
+    if text.count('"') % 2:
+        return [(i, line.rstrip("\r")) for i, line in enumerate(text.split("\n"), 1) if line.strip()]
+    records, begin, first, line, quoted = [], 0, 1, 1, False
+    for i, c in enumerate(text + "\n"):
+        quoted ^= c == '"'
+        line += c == "\n"
+        if c == "\n" and not quoted:
+            records.append((first, text[begin:i].rstrip("\r")))
+            begin, first = i + 1, line
+    return [(n, r) for n, r in records if r.strip()]
+
+
+@pytest.mark.parametrize("block_bytes", [7, 40, 1 << 20])
+def test_records_follow_quotes_over_line_breaks_and_blocks(spark, tmp_path, block_bytes):
+    texts = {
+        "1/a.csv": 'h1,h2\n"two\nlines",x\r\n\n"a ""quoted""\r\n\nline",y\nlast,"no end of line"',
+        "1/b.csv": 'h1,h2\na,b"c\nd,e\nf,g\n',
+        "2/c.csv": 'h1\n"' + "a line\n" * 30 + '"\nü,"中\n"\n',
+        "2/empty.csv": "",
+    }
+    for name, text in texts.items():
+        write_file(tmp_path, name, text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    try:
+        found = read_export_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, text in texts.items():
+        own = sorted((r.line_no, r.line) for r in found if r.file_path.endswith(name))
+        assert own == plain_records(text), name
+        assert {r.account_id for r in found if r.file_path.endswith(name)} <= {int(name[0])}
+
+
+def test_a_field_may_hold_any_number_of_quotes(spark):
+    lines = spark.createDataFrame(
+        [(1, "a", 1, "Remark,Action"), (1, "a", 2, '"' + '""' * 20_000 + '",Deposit'), (1, "a", 3, 'x"y,"z"')], T212_LINES
+    )
+    found = {r.line_no: r.fields for r in split_fields(lines).collect()}
+    assert found[2] == ['"' * 20_000, "Deposit"]
+    assert found[3] == ['x"y', "z"]
+
+
+def test_not_available_is_deleted_wherever_it_stands(spark, tmp_path):
+    write_file(
+        tmp_path,
+        "t212/7/a.csv",
+        T212_FILE
+        + "Market buyNot available,2022-02-01 10:00:00,US00TEST0002,ABCNot available,,Not available 3,1,6.00Not available,E\n"
+        + "Not availableGift,2022-02-02 10:00:00,,Not available,,,,1.00,E\n",
+    )
+    write_file(tmp_path, "schwab/7/a.csv", SCHWAB_FILE)
+    write_file(tmp_path, "schwab/7/b.csv", SCHWAB_FILE_REORDERED)
+    ledger, rejected = exports.load_export_folders(spark, str(tmp_path / "schwab"), str(tmp_path / "t212"))
+    (buy,) = ledger.where("date = '2022-02-01'").collect()
+    assert (buy.action, buy.ticker, buy.qty, buy.price, buy.amount) == ("Buy", "ABC", 3.0, 2.0, 6.0)
+    assert [(r.label, r.reason) for r in rejected.collect()] == [("Not availableGift", "unknown_action")]
+    # both brokers' rows of one account, in order of their dates
+    ordered = ledger.orderBy("seq").collect()
+    assert len(ordered) == 6 and [r.date for r in ordered] == sorted(r.date for r in ordered)
+
+
 def _ledger(spark):
     rows = [
         (1, 1, dt.date(2024, 1, 1), "Buy", "ABC", 2.0, 5.0, 10.0, 0.0, 0.0, "Usa", "USD", "Stock"),
