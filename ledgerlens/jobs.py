@@ -21,6 +21,7 @@ from ledgerlens.plans import performance, portfolio, publish, refresh, summary,
 from ledgerlens.plans.inputs import materialized_inputs, report_inputs
 from ledgerlens.session import new_output_dir, shared_dir
 from ledgerlens.sources import exports
+from ledgerlens.sources.ledger_store import LedgerStore
 from ledgerlens.sources.sinks import write_and_read
 from ledgerlens.sources.tables import read_parquet_or_empty, read_table
 from ledgerlens.functions import utc_timestamp
@@ -314,13 +315,20 @@ def load_export_folders(spark: SparkSession, schwab_dir: str, t212_dir: str, **p
     return _publish(spark, ledger_rows, "exported_ledger")
 
 
-def refresh_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger with fresh export rows merged in, published as the new ledger."""
+def refreshed_ledger(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """The stored ledger with fresh export rows added, in a ledger store at ``store_path``."""
+    store = LedgerStore(store_path)
+    store.create(read_table(spark, data_dir, "ledger_entries"))
     new_events = exports.exported_events(
         read_table(spark, data_dir, "schwab_rows"), read_table(spark, data_dir, "t212_lines")
     )
-    merged = refresh.refresh_ledger(read_table(spark, data_dir, "ledger_entries"), new_events)
-    return _publish(spark, merged, "ledger")
+    store.add(new_events, 0)
+    return store.read(spark)
+
+
+def refresh_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger with fresh export rows merged in, published as the new ledger."""
+    return refreshed_ledger(spark, data_dir, new_output_dir(spark, "ledger"))
 
 
 def refresh_market_job(spark: SparkSession, data_dir: str) -> DataFrame:

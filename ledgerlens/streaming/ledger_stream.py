@@ -2,27 +2,19 @@
 
 Export files land in two folders (Schwab rows and Trading 212 lines, as
 Parquet, each landed file holding whole export files).  One streaming query
-reads both folders and merges every micro-batch into the ledger table with
+reads both folders and adds every micro-batch to the ledger store with
 ``foreachBatch``:
 
-* The ledger table is partitioned by ``batch_id``.  The stored history sits
-  in partition ``-1``; micro-batch ``N`` writes its appended rows to partition
-  ``N`` with a dynamic partition overwrite.
-* Batch ``N`` compares its rows only with partitions below ``N``.  If the job
-  dies after writing but before the checkpoint commit, the replayed batch
-  computes the same rows and overwrites the same partition, so nothing is
-  lost or doubled.
-* Resume dates come from the stored history alone (partition ``-1``), so an
-  old export of any account still merges under the same rule as a one-off
-  refresh, and no row is discarded as late.  No watermark is used: it would
-  drop a new account's old history.
-* The history is written once, range-partitioned and sorted by date, with
-  its resume dates and largest ``seq`` beside it.  A batch then reads only
-  the history from its accounts' earliest resume date on (files and row
-  groups before it are skipped) plus the appended partitions, so its cost
-  follows the batch, not the size of the ledger.
-
-Rejected lines go to a quarantine table partitioned the same way.
+* A batch compares its rows with the last days of the history and with what earlier
+  batches added in the same quarters.  If the job dies after writing but before the
+  checkpoint commit, the repeated batch computes the same rows and replaces
+  its own part, so nothing is lost or doubled.
+* Resume dates come from the stored history alone, so an old export of any
+  account still merges under the same rule as a one-off refresh, and no row is
+  discarded as late.  No watermark is used: it would drop a new account's old
+  history.
+
+Rejected lines go to a quarantine log of the same kind.
 """
 
 from __future__ import annotations
@@ -30,21 +22,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerlens.operators.ledger import dedupe_ledger
-from ledgerlens.plans.refresh import new_ledger_rows, resume_dates
-from ledgerlens.schema import LEDGER, LEDGER_COLUMNS, SCHWAB_ROWS, T212_LINES
+from ledgerlens.schema import SCHWAB_ROWS, T212_LINES
 from ledgerlens.sources import exports
-from ledgerlens.sources.sinks import write_batch_partition
-from ledgerlens.sources.tables import path_exists, read_parquet_or_empty
-
-STORED_BATCH = -1
-# Side tables next to the ledger's partitions; names starting with "_" are
-# skipped when the ledger itself is read.
-RESUME_DATES = "_resume_dates"
-STORED_MAX_SEQ = "_stored_max_seq"
-RESUME_SCHEMA = StructType([StructField("account_id", LongType()), StructField("resume_from", DateType())])
+from ledgerlens.sources.batch_log import BatchLog
+from ledgerlens.sources.ledger_store import LedgerStore
+
+REJECTED_LINES = StructType([
+    StructField("broker", StringType()), StructField("account_id", LongType()),
+    StructField("file_path", StringType()), StructField("line_no", LongType()),
+    StructField("reason", StringType()), StructField("label", StringType()),
+])
+FILE_BUCKETS = 64
 SCHWAB_COLUMNS = SCHWAB_ROWS.fieldNames()
 T212_COLUMNS = T212_LINES.fieldNames()
 # A file delivered twice in one micro-batch brings copies of its lines.
@@ -69,30 +59,28 @@ def export_line_stream(
     )
 
 
-LEDGER_TABLE = StructType(LEDGER.fields + [StructField("batch_id", IntegerType())])
-REJECTED_TABLE = StructType([
-    StructField("broker", StringType()), StructField("account_id", LongType()),
-    StructField("file_path", StringType()), StructField("line_no", LongType()),
-    StructField("reason", StringType()), StructField("label", StringType()),
-    StructField("batch_id", IntegerType()),
-])
+def rejected_line_log(path: str) -> BatchLog:
+    """The log of rejected lines under ``path``; the lines of one file lie together."""
+    return BatchLog(path, REJECTED_LINES, F.pmod(F.hash("file_path"), F.lit(FILE_BUCKETS)))
 
 
-def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    return read_parquet_or_empty(spark, path, schema).where(F.col("batch_id") < batch_id)
+def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
+    """The merged ledger: stored history plus every added batch."""
+    return LedgerStore(table_path).read(spark)
 
 
-def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged ledger: stored history plus every appended batch."""
-    return spark.read.schema(LEDGER_TABLE).parquet(table_path).select(*LEDGER_COLUMNS)
+def read_rejected_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every line that could not become a ledger row, once."""
+    log = rejected_line_log(quarantine_path)
+    return log.read(spark, log.batches(spark))
 
 
 class LedgerMerge:
-    """``foreachBatch`` handler merging one micro-batch of export lines into the ledger."""
+    """``foreachBatch`` handler adding one micro-batch of export lines to the ledger."""
 
     def __init__(self, table_path: str, quarantine_path: str):
-        self.table_path = table_path
-        self.quarantine_path = quarantine_path
+        self.store = LedgerStore(table_path)
+        self.rejected = rejected_line_log(quarantine_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,55 +88,16 @@ class LedgerMerge:
         try:
             schwab_rows = batch.where(F.col("broker") == "schwab").select(*SCHWAB_COLUMNS).dropDuplicates(LINE_KEY)
             t212_lines = batch.where(F.col("broker") == "t212").select(*T212_COLUMNS).dropDuplicates(LINE_KEY)
-            new_rows = exports.exported_events(schwab_rows, t212_lines)
-            prior = _before(spark, self.table_path, LEDGER_TABLE, batch_id)
-            stored = prior.where(F.col("batch_id") == STORED_BATCH)
-            appended_before = prior.where(F.col("batch_id") > STORED_BATCH)
-            resume = read_parquet_or_empty(spark, f"{self.table_path}/{RESUME_DATES}", RESUME_SCHEMA)
-            # Only stored rows on or after the earliest resume date of this batch's
-            # accounts can equal a new row; the static bound skips the rest of the
-            # date-sorted history at the scan.
-            floor = new_rows.join(resume, "account_id").agg(F.min("resume_from")).first()[0]
-            if floor is not None:
-                stored = stored.where(F.col("date") >= F.lit(floor))
-            tail = stored.unionByName(appended_before).select(*LEDGER_COLUMNS)
-            appended = new_ledger_rows(tail, new_rows, resume)
-            offset = F.greatest(
-                F.lit(_stored_max_seq(spark, self.table_path)),
-                appended_before.select(F.max("seq")).scalar(),
-            ) + 1
-            write_batch_partition(exports.assign_seq(appended, offset=offset), self.table_path, batch_id)
-
-            rejected = exports.quarantine_export_rows(schwab_rows, t212_lines)
-            seen = _before(spark, self.quarantine_path, REJECTED_TABLE, batch_id)
-            rejected = rejected.join(seen.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
-            write_batch_partition(rejected, self.quarantine_path, batch_id)
+            self.store.add(exports.exported_events(schwab_rows, t212_lines), batch_id)
+
+            rejected = exports.quarantine_export_rows(schwab_rows, t212_lines).persist()
+            seen = self.rejected.read(spark, batch_id, self.rejected.keys_of(rejected))
+            self.rejected.write(rejected.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti"), batch_id)
+            rejected.unpersist()
         finally:
             batch.unpersist()
 
 
-def _stored_max_seq(spark: SparkSession, table_path: str) -> int:
-    row = spark.read.parquet(f"{table_path}/{STORED_MAX_SEQ}").first()
-    return row[0] if row is not None and row[0] is not None else 0
-
-
-def _bootstrap(spark: SparkSession, stored: DataFrame, table_path: str) -> None:
-    """Write the stored history once: date-sorted, with its resume dates and largest seq.
-
-    The last of the three writes leaves its success marker only when it is
-    complete, so a start stopped before that begins again from the first.
-    """
-    if path_exists(spark, f"{table_path}/{STORED_MAX_SEQ}/_SUCCESS"):
-        return
-    history = dedupe_ledger(stored.select(*LEDGER_COLUMNS))
-    write_batch_partition(history.repartitionByRange("date").sortWithinPartitions("date"), table_path, STORED_BATCH)
-    written = spark.read.schema(LEDGER_TABLE).parquet(table_path).where(F.col("batch_id") == STORED_BATCH)
-    resume_dates(written, "account_id").write.mode("overwrite").parquet(f"{table_path}/{RESUME_DATES}")
-    written.select(F.max("seq").alias("max_seq")).write.mode("overwrite").parquet(
-        f"{table_path}/{STORED_MAX_SEQ}"
-    )
-
-
 def start_ledger_stream(
     spark: SparkSession,
     stored: DataFrame,
@@ -162,11 +111,11 @@ def start_ledger_stream(
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_path``) the continuous ledger merge.
 
-    On first start the deduplicated ``stored`` ledger becomes the table's
-    history partition; later starts keep it.  With ``available_now`` the query
+    On first start the deduplicated ``stored`` ledger becomes the store's
+    history; later starts keep it.  With ``available_now`` the query
     processes every landed file and stops; otherwise it polls for new files.
     """
-    _bootstrap(spark, stored, table_path)
+    LedgerStore(table_path).create(stored)
     writer = (
         export_line_stream(spark, schwab_dir, t212_dir, max_files_per_trigger)
         .writeStream.foreachBatch(LedgerMerge(table_path, quarantine_path))

@@ -12,7 +12,7 @@ from ledgerlens.operators.market import normalize_quotes
 from ledgerlens.plans.refresh import refresh_ledger
 from ledgerlens.schema import BARS, DIVIDEND_EVENTS, INSTRUMENTS, LEDGER, SCHWAB_ROWS, SPLIT_EVENTS, T212_LINES
 from ledgerlens.sources import exports
-from ledgerlens.streaming.ledger_stream import read_ledger, start_ledger_stream
+from ledgerlens.streaming.ledger_stream import read_ledger, read_rejected_lines, start_ledger_stream
 from ledgerlens.streaming.market_stream import read_published, start_market_stream
 
 H = "Action,Time,ISIN,Ticker,Name,No. of shares,Price / share,Total,Notes,ID"
@@ -68,7 +68,7 @@ def test_stream_ledger_restarts_and_redelivery(spark):
     columns = [c for c in LEDGER.fieldNames() if c != "seq"]
     assert sorted(streamed.select(columns).collect()) == sorted(batch.select(columns).collect())
     assert streamed.count() == 4
-    rejected = spark.read.parquet(f"{run}/rejected").collect()
+    rejected = read_rejected_lines(spark, f"{run}/rejected").collect()
     assert {(r.file_path, r.line_no, r.reason) for r in rejected} == {
         ("t/2/a.csv", 3, "unknown_action"), ("t/2/a2.csv", 3, "unknown_action")
     }
@@ -116,6 +116,23 @@ def test_stream_market_newest_load_wins_in_any_order(spark):
     assert read_published(spark, f"{run}/tables", "splits").count() == 0
 
 
+def test_stream_market_publishes_earlier_bars_of_instruments_listed_later(spark):
+    run = tempfile.mkdtemp(prefix="stream-listed-")
+    abc = ("ABC", "US0000000001", "Abc", "Usa", dt.date(2020, 1, 1), None)
+    new = ("NEW", "US0000000003", "New", "Usa", dt.date(2024, 1, 1), None)
+    t0 = dt.datetime(2024, 5, 5, tzinfo=dt.timezone.utc)
+    bars = [("ABC", _ts(dt.date(2024, 1, 2)), 1.0, 1, t0), ("NEW", _ts(dt.date(2024, 1, 2)), 2.0, 1, t0), ("NEW", _ts(dt.date(2024, 3, 1)), 3.0, 1, t0)]
+    spark.createDataFrame(bars, BARS).coalesce(1).write.parquet(f"{run}/bars")
+    spark.createDataFrame([], SPLIT_EVENTS).write.parquet(f"{run}/splits")
+    spark.createDataFrame([], DIVIDEND_EVENTS).write.parquet(f"{run}/dividends")
+    for listed, expected in ([abc], {("ABC", 1.0)}), ([abc, new], {("ABC", 1.0), ("NEW", 2.0), ("NEW", 3.0)}):
+        start_market_stream(
+            spark, spark.createDataFrame(listed, INSTRUMENTS), f"{run}/bars", f"{run}/splits", f"{run}/dividends",
+            f"{run}/tables", f"{run}/checkpoint",
+        ).awaitTermination()
+        assert {(r.ticker, r.price) for r in read_published(spark, f"{run}/tables", "quotes").collect()} == expected
+
+
 def test_file_delivered_twice_at_once_is_quarantined_once(spark):
     run = tempfile.mkdtemp(prefix="stream-twice-")
     lines = [(2, "t/2/a.csv", 1, H), (2, "t/2/a.csv", 2, "Lending interest,2023-05-02 10:00:00,,,,,,0.1,,2")]
@@ -125,4 +142,4 @@ def test_file_delivered_twice_at_once_is_quarantined_once(spark):
         spark, spark.createDataFrame([], LEDGER), f"{run}/schwab", f"{run}/t212", f"{run}/ledger", f"{run}/rejected",
         f"{run}/checkpoint",
     ).awaitTermination()
-    assert spark.read.parquet(f"{run}/rejected").count() == 1
+    assert read_rejected_lines(spark, f"{run}/rejected").count() == 1
