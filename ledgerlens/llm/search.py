@@ -1,17 +1,25 @@
 """Exact BM25 top-k search of many query texts in a sharded inverted index.
 
-Each shard holds some thousand documents in blocks of ``BLOCK`` and, for every
-term, its postings by block with the largest weight in each.  A query is
-answered in two steps, as in block-max WAND:
-
-1. The largest weights of its terms add up to a bound for every block.  The
-   blocks with the highest bounds are scored, which gives a k-th best score.
-2. Only blocks whose bound reaches that score are scored; no other can hold a
-   better document, so the result is exact.
-
-Document frequencies, the number of documents and their mean length are those
-of the whole corpus, so scores of different shards compare directly and the
-best k of each shard contain the best k of all.
+A shard is an inverted index of some thousand documents; for every term it knows the
+largest weight of all postings and, for frequent terms, that of each block of
+``BLOCK`` documents.  Once ``k`` documents with a certain score are known, a query is
+answered as in block-max WAND:
+
+1. Terms whose largest weights do not add up to that score are optional: a better
+   document has one of the others, so only the postings of those are read.  The
+   terms with most postings for their weight become optional first.
+2. What a document has from the others, plus the largest weights of the optional terms
+   in its block, bounds its score.  Only documents whose bound reaches the known score
+   are scored in full, so the result is exact.
+
+The known score is shared between shards: a few shards are searched first, then four
+times as many, and so on, and each wave starts from the best ``k`` of all waves
+before.  Document frequencies, the number of documents and their mean length are those
+of the whole corpus, so scores of different shards compare directly.
+
+The terms of documents and queries are stored once in the shared folder.  A task reads
+the shard and the queries it compares from there, so neither is copied or
+shuffled however many queries and shards there are.
 
 Terms are runs of letters and digits after A to Z became lower case, known by
 their 64-bit hash.  A null text is empty; an empty query finds nothing.  Ties go
@@ -25,21 +33,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset
 import xxhash
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.llm.corpus import read_documents
-from ledgerlens.session import materialize
+from ledgerlens.llm.corpus import open_folder, read_documents
+from ledgerlens.session import materialize, new_output_dir
 
 K1, B = 1.2, 0.75
 BLOCK = 32
 SHARD_DOCUMENTS = 8192
-QUERIES_AT_ONCE = 8192
+QUERIES_AT_ONCE = 4096
+WAVE_GROWTH = 4
+MOST_TASKS = 20_000
+ALMOST = 1 - 1e-9  # sums in another order may differ by rounding
 NOT_TERM = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 TERMS = "terms array<bigint>, times array<int>, length int"
+FOUND = "query_id bigint, doc_id bigint, score double"
 
 
 def text_terms(text: Column) -> Column:
@@ -65,95 +79,171 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The inverted index of some documents."""
+    """The inverted index of some documents, and their terms by document."""
 
     def __init__(self, ids: np.ndarray, terms: np.ndarray, times: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, mean: float):
         by_id = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        weights = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[by_id] / mean))
-        order = np.lexsort((by_id, terms))
-        terms, self.docs, self.weights = terms[order], by_id[order], weights[order].astype(np.float32)
-        blocks = self.docs // BLOCK
-        new_term = np.append(True, terms[1:] != terms[:-1])
-        starts = np.flatnonzero(new_term | np.append(True, blocks[1:] != blocks[:-1]))
-        self.ids, self.vocabulary = ids, terms[new_term]
-        self.block, self.most = blocks[starts], np.maximum.reduceat(self.weights, starts)
-        self.starts, self.stops = starts, np.append(starts[1:], len(terms))
-        self.entries = np.append(np.flatnonzero(new_term[starts]), len(starts))
+        weights = (times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[by_id] / mean))).astype(np.float32)
+        self.ids, self.places = ids, np.append(0, np.cumsum(sizes))
+        self.vocabulary, self.terms = np.unique(terms, return_inverse=True)
+        self.own_weights = weights
+        order = np.argsort(self.terms, kind="stable")
+        self.docs, self.weights = by_id[order], weights[order]
+        self.starts = np.searchsorted(self.terms[order], np.arange(len(self.vocabulary) + 1))
+        self.most = np.maximum.reduceat(self.weights, self.starts[:-1]) if len(terms) else self.weights
+        # Largest weights by block, for terms that most blocks have.
         self.n_blocks = -(-len(ids) // BLOCK)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents that share a term with the query."""
-        at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
-        known = self.vocabulary[at] == terms
-        at, weights = at[known], weights[known]
-        entries = ranges(self.entries[at], self.entries[at + 1])
-        weight = np.repeat(weights, self.entries[at + 1] - self.entries[at])
-        block = self.block[entries]
-        bound = np.bincount(block, self.most[entries] * weight, self.n_blocks)
-
-        def scores(chosen: np.ndarray) -> np.ndarray:
-            use = chosen[block]
-            first, last = self.starts[entries[use]], self.stops[entries[use]]
-            postings = ranges(first, last)
-            return np.bincount(self.docs[postings], self.weights[postings] * np.repeat(weight[use], last - first), len(self.ids))
-
-        probe = np.zeros(self.n_blocks, bool)
-        probe[np.argsort(-bound)[: k // BLOCK + 2]] = True
-        found = scores(probe)
-        least = np.partition(found, -k)[-k] if len(found) > k else 0.0
-        rest = (bound >= least * (1 - 1e-9)) & (bound > 0) & ~probe
-        if rest.any():
-            found += scores(rest)
-        best = np.flatnonzero(found > 0)
-        if len(best) > k:
-            best = best[found[best] >= np.partition(found[best], -k)[-k]]
-        best = best[np.lexsort((self.ids[best], -found[best]))][:k]
-        return self.ids[best], found[best]
+        frequent = np.flatnonzero(np.diff(self.starts) > self.n_blocks)
+        self.row = np.full(len(self.vocabulary), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.block_most = np.zeros((len(frequent), self.n_blocks), np.float32)
+        postings = ranges(self.starts[frequent], self.starts[frequent + 1])
+        rows = np.repeat(np.arange(len(frequent)), np.diff(self.starts)[frequent])
+        np.maximum.at(self.block_most, (rows, self.docs[postings] // BLOCK), self.weights[postings])
+        self.asked = np.zeros(len(self.vocabulary))
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best ``k`` documents that share a term with the query and score ``least`` or more."""
+        at = np.searchsorted(self.vocabulary, terms)
+        known = at < len(self.vocabulary)
+        known[known] = self.vocabulary[at[known]] == terms[known]
+        at, weights, least = at[known], weights[known], least * ALMOST
+        if not len(at):
+            return self.ids[:0], weights[:0]
+        bounds, postings = weights * self.most[at], self.starts[at + 1] - self.starts[at]
+        order = np.argsort(-postings / bounds)
+        optional = np.zeros(len(at), bool)
+        optional[order] = np.cumsum(bounds[order]) < least
+        needed = ~optional
+        if not needed.any():
+            return self.ids[:0], weights[:0]
+        chosen = ranges(self.starts[at[needed]], self.starts[at[needed] + 1])
+        partial = np.bincount(self.docs[chosen], self.weights[chosen] * np.repeat(weights[needed], postings[needed]), len(self.ids))
+        rows = self.row[at[optional]]
+        by_block = weights[optional][rows >= 0] @ self.block_most[rows[rows >= 0]]
+        bound = partial + np.repeat(by_block + bounds[optional][rows < 0].sum(), BLOCK)[: len(partial)]
+        if not optional.any() and np.count_nonzero(partial) > k:
+            least = max(least, np.partition(partial, -k)[-k] * ALMOST)
+        best = np.flatnonzero((partial > 0) & (bound >= least))
+        # Scores are summed in one way for all shards and waves, so equal texts tie.
+        self.asked[at] = weights
+        own = ranges(self.places[best], self.places[best + 1])
+        scores = self.asked[self.terms[own]] * self.own_weights[own]
+        scores = np.add.reduceat(scores, np.cumsum(np.append(0, np.diff(self.places)[best]))[:-1]) if len(best) else scores
+        self.asked[at] = 0
+        best, scores = best[scores >= least], scores[scores >= least]
+        first = np.lexsort((self.ids[best], -scores))[:k]
+        return self.ids[best[first]], scores[first]
+
+
+def read_parts(folder: str, names: list[str]) -> pa.Table | None:
+    """The stored rows of some partitions of a table in the shared folder; None when there are none."""
+    system, root = open_folder(folder)
+    tables = [
+        pyarrow.dataset.dataset(part.path, filesystem=system, format="parquet").to_table(use_threads=False)
+        for part in system.get_file_info([f"{root}/{name}" for name in names])
+        if part.type == FileType.Directory
+    ]
+    return pa.concat_tables(tables) if tables else None
+
+
+def store_parts(rows: DataFrame, name: str, key: str) -> str:
+    """Write ``rows`` with a folder for each value of ``key``, and return the folder of all."""
+    folder = new_output_dir(rows.sparkSession, name)
+    rows.write.partitionBy(key).parquet(folder)
+    return folder
+
+
+def document_frequencies(indexed: DataFrame) -> DataFrame:
+    """(term, df) over all documents; each task sends a term once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, times = np.unique(batch.column("terms").flatten().to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(times)], names=["term", "df"])
+
+    return indexed.select("terms").mapInArrow(count, "term bigint, df bigint").groupBy("term").agg(F.sum("df").alias("df"))
 
 
 def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``docs`` and ``queries`` (doc_id, text) -> query_id, rank from 1, doc_id, score."""
-    indexed = materialize(
-        docs.filter("doc_id IS NOT NULL").select("doc_id", text_terms(F.col("text")).alias("t")).select("doc_id", "t.*"), "document-terms"
-    )
-    n, mean = indexed.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1.0))).first()
-    mean = mean or 1.0
+    spark = docs.sparkSession
+    # Rows stay where they are read: a piece is up to SHARD_DOCUMENTS rows of one task.
+    number = F.monotonically_increasing_id()
+    piece = number - F.pmod(number % (1 << 33), F.lit(SHARD_DOCUMENTS))
+    terms = docs.filter("doc_id IS NOT NULL").select("doc_id", piece.alias("piece"), text_terms(F.col("text")).alias("t"))
+    index_folder = store_parts(terms.select("doc_id", "piece", "t.*"), "document-terms", "piece")
+    indexed = spark.read.schema(f"doc_id bigint, {TERMS}, piece bigint").parquet(index_folder)
+    # One row for some thousand documents: small pieces are put together to shards.
+    pieces = indexed.groupBy("piece").agg(F.count("*").alias("n"), F.sum("length").alias("length")).orderBy("piece").collect()
+    n, length = sum(r["n"] for r in pieces), sum(r["length"] for r in pieces)
+    mean = length / n if length else 1.0
+    shards: list[list[str]] = []
+    held = SHARD_DOCUMENTS
+    for row in pieces:
+        if held + row["n"] > SHARD_DOCUMENTS:
+            shards.append([])
+            held = 0
+        shards[-1].append(f"piece={row['piece']}")
+        held += row["n"]
+
     asked = queries.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("query_id"), text_terms(F.col("text")).alias("t"))
     asked = materialize(asked.select("query_id", F.explode("t.terms").alias("term")), "query-terms")
-    wanted = asked.select("term").distinct()
-    frequency = materialize(
-        indexed.select(F.explode("terms").alias("term")).join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("df")), "document-frequencies"
-    )
+    frequency = document_frequencies(indexed).join(asked.select("term").distinct(), "term", "left_semi")
     rarity = F.log(1 + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    n_asked, n_shards = queries.count(), n // SHARD_DOCUMENTS + 1
-    weighted = asked.join(frequency, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", rarity.alias("weight"))).alias("query"))
-    n_blocks = n_asked // QUERIES_AT_ONCE + 1
-    # Every block of queries meets every shard, which is what searching all rows means; both are bounded.
-    shard, block = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)), F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    every_block, every_shard = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_blocks, n_shards))
-    rows = indexed.select("*", shard.cast("int").alias("shard"), every_block.alias("block"))
-    sent = weighted.select("*", block.cast("int").alias("block"), every_shard.alias("shard"))
-    schema = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
-
-    def search(documents: pa.Table, asked: pa.Table) -> pa.Table:
-        lists = documents["terms"].combine_chunks()
-        if not len(lists) or not len(lists.flatten()):
-            return schema.empty_table()
-        times = documents["times"].combine_chunks().flatten().to_numpy()
-        sizes, lengths = lists.value_lengths().to_numpy(), documents["length"].to_numpy()
-        index = Shard(documents["doc_id"].to_numpy(), lists.flatten().to_numpy(), times, sizes, lengths, mean)
-        found = []
-        for query_id, query in zip(asked["query_id"].to_pylist(), asked["query"]):
-            ids, scores = index.search(query.values.field("term").to_numpy(), query.values.field("weight").to_numpy(), k)
-            found.append((np.full(len(ids), query_id), ids, scores))
-        if not found:
-            return schema.empty_table()
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
-
-    pairs = rows.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block"))
-    found = pairs.applyInArrow(search, "query_id bigint, doc_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    n_blocks = queries.count() // QUERIES_AT_ONCE + 1
+    block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).alias("block")
+    weighted = asked.join(frequency, "term").groupBy("query_id").agg(F.collect_set(F.struct("term", rarity.alias("weight"))).alias("query"))
+    query_folder = store_parts(weighted.select("*", block).repartition("block"), "queries", "block")
+
+    best, best_folder, searched = spark.createDataFrame([], FOUND), None, 0
+    shared = spark.sparkContext.broadcast(shards)  # a name for some thousand documents
+    while searched < len(shards):
+        wave = max(1, min(len(shards), searched * WAVE_GROWTH) - searched)
+        found = search_wave(spark, shared, searched, wave, n_blocks, index_folder, query_folder, best_folder, mean, k)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+        ranked = best.unionByName(found).withColumn("rank", rank).filter(F.col("rank") <= k)
+        best_folder = store_parts(ranked.select("*", block), "best-matches", "block")
+        ranked = spark.read.schema(f"{FOUND}, rank int, block int").parquet(best_folder)
+        best, searched = ranked.select("query_id", "doc_id", "score"), searched + wave
+    if not searched:
+        return best.select("query_id", F.lit(1).alias("rank"), "doc_id", "score")
+    return ranked.select("query_id", "rank", "doc_id", "score")
+
+
+def search_wave(spark, shards, first, wave, n_blocks, index_folder, query_folder, best_folder, mean, k) -> DataFrame:
+    """What ``wave`` shards from ``first`` on add to the best ``k`` of each query in ``best_folder``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, index = None, None
+        for unit in (u for batch in batches for u in batch.column("id").to_pylist()):
+            number, block = first + unit // n_blocks, f"block={unit % n_blocks}"
+            asked = read_parts(query_folder, [block])
+            if asked is None:
+                continue
+            if number != loaded:
+                rows = read_parts(index_folder, shards.value[number]).combine_chunks()
+                lists, times = (rows[name].combine_chunks() for name in ("terms", "times"))
+                index = Shard(
+                    rows["doc_id"].to_numpy(), lists.flatten().to_numpy(), times.flatten().to_numpy(),
+                    lists.value_lengths().to_numpy(), rows["length"].to_numpy(), mean,
+                )
+                loaded = number
+            known = read_parts(best_folder, [block]) if best_folder else None
+            least = {}
+            if known is not None:
+                last = known.filter(pa.compute.equal(known["rank"], k))
+                least = dict(zip(last["query_id"].to_pylist(), last["score"].to_pylist()))
+            found = []
+            for query_id, query in zip(asked["query_id"].to_pylist(), asked["query"]):
+                terms, weights = (query.values.field(name).to_numpy() for name in ("term", "weight"))
+                ids, scores = index.search(terms, weights, k, least.get(query_id, 0.0))
+                found.append((np.full(len(ids), query_id), ids, scores))
+            columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+            yield pa.RecordBatch.from_arrays(columns, names=["query_id", "doc_id", "score"])
+
+    units = wave * n_blocks
+    return spark.range(0, units, 1, min(units, MOST_TASKS)).mapInArrow(search, FOUND)
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,11 +33,11 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlens.llm.corpus import open_folder
 from ledgerlens.session import materialize, new_output_dir
 
 ARCHIVE_BYTES = 1 << 30
@@ -57,11 +57,6 @@ FOUND = (
 )
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path in it of a URI or of a plain absolute path."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
-
-
 def sha1_label(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 

@@ -243,8 +243,16 @@ def test_token_files(spark, tmp_path):
     assert found[found["file"].str.endswith("b.bin")]["n_tokens"].tolist() == [2]
 
 
-def test_search_equals_scoring_every_document(documents, monkeypatch):
-    docs = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
+@pytest.mark.parametrize("shard_documents, queries_at_once", [(8192, 4096), (5, 7)])
+def test_search_equals_scoring_every_document(spark, documents, monkeypatch, shard_documents, queries_at_once):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", shard_documents)
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", queries_at_once)
+    monkeypatch.setattr(search, "BLOCK", 2)
+    draw = np.random.default_rng(4)
+    words = np.array([f"w{i}" for i in range(60)])
+    more = [(100 + i, " ".join(words[(draw.random(n) ** 3 * 60).astype(int)])) for i, n in enumerate(draw.integers(1, 30, 60))]
+    more += [(200 + i, t) for i, (_, t) in enumerate(more[:15])]  # equal texts tie
+    docs = documents.select("doc_id", "text").filter("doc_id IS NOT NULL").union(spark.createDataFrame(more, "doc_id long, text string"))
     terms = {i: Counter(t.encode().lower().translate(search.NOT_TERM).split()) for i, t in texts_by_id(docs).items()}
     mean, frequency = sum(c.total() for c in terms.values()) / len(terms), Counter(t for c in terms.values() for t in c)
     found = search.top_matches(docs, docs, k=3).toPandas()
@@ -253,9 +261,15 @@ def test_search_equals_scoring_every_document(documents, monkeypatch):
         for i, c in terms.items():
             length = 1.2 * (0.25 + 0.75 * c.total() / mean)
             rarity = {t: math.log(1 + (len(terms) - frequency[t] + 0.5) / (frequency[t] + 0.5)) for t in own if t in c}
-            scores.append(sum(w * c[t] * 2.2 / (c[t] + length) for t, w in rarity.items()))
-        expected = sorted((s for s in scores if s), reverse=True)[:3]
-        assert found[found["query_id"] == query].sort_values("rank")["score"].tolist() == pytest.approx(expected, rel=1e-4)
+            scores.append((-round(sum(w * c[t] * 2.2 / (c[t] + length) for t, w in rarity.items()), 4), i))
+        expected = sorted(s for s in scores if s[0])[:3]
+        ranked = found[found["query_id"] == query].sort_values("rank")
+        assert ranked["score"].tolist() == pytest.approx([-s for s, _ in expected], rel=1e-3)
+        # ids agree wherever the next score is clearly apart; equal texts come in order of their ids
+        assert len(ranked) == len(expected)
+        assert all(dict((i, s) for s, i in scores)[i] == pytest.approx(s, abs=2e-4) for i, (s, _) in zip(ranked["doc_id"], expected))
+        same = ranked[ranked["score"].round(9) == round(ranked["score"].iloc[0], 9)] if len(ranked) else ranked
+        assert same["doc_id"].is_monotonic_increasing
 
 
 @pytest.mark.parametrize(
