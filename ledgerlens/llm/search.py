@@ -5,8 +5,8 @@ largest weight of all postings and, for frequent terms, that of each block of
 ``BLOCK`` documents.  Once ``k`` documents with a certain score are known, a query is
 answered as in block-max WAND:
 
-1. Terms whose largest weights do not add up to that score are optional: a better
-   document has one of the others, so only the postings of those are read.  The
+1. Terms whose largest weights add up to a part of that score only are optional: a better
+   document has others too, so only the postings of those are read.  The
    terms with most postings for their weight become optional first.
 2. What a document has from the others, plus the largest weights of the optional terms
    in its block, bounds its score.  Only documents whose bound reaches the known score
@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ SHARD_DOCUMENTS = 8192
 QUERIES_AT_ONCE = 4096
 WAVE_GROWTH = 4
 MOST_TASKS = 20_000
+OPTIONAL_SHARE = 0.1  # more leaves fewer postings to read, but more documents to score in full
 ALMOST = 1 - 1e-9  # sums in another order may differ by rounding
 NOT_TERM = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -59,15 +61,17 @@ FOUND = "query_id bigint, doc_id bigint, score double"
 def text_terms(text: Column) -> Column:
     """A struct for each text: the hashes of its distinct terms, how often each occurs, and the number of words."""
 
+    def terms_of(texts: pa.Array) -> pa.StructArray:
+        counts = [Counter((t.as_py() or "").encode().lower().translate(NOT_TERM).split()) for t in texts]
+        offsets = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(counts)), np.uint64, offsets[-1])
+        times = np.fromiter(chain.from_iterable(c.values() for c in counts), np.int32, offsets[-1])
+        lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)) for values in (hashes.view(np.int64), times)]
+        return pa.StructArray.from_arrays([*lists, pa.array([c.total() for c in counts], pa.int32())], ["terms", "times", "length"])
+
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = []
-            for text in texts:
-                counts = Counter((text.as_py() or "").encode().lower().translate(NOT_TERM).split())
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts)).view(np.int64)
-                rows.append({"terms": hashes, "times": list(counts.values()), "length": counts.total()})
-            kind = pa.struct([("terms", pa.list_(pa.int64())), ("times", pa.list_(pa.int32())), ("length", pa.int32())])
-            yield pa.array(rows, kind)
+            yield pa.concat_arrays(terms_of(texts[begin : begin + 500]) for begin in range(0, max(1, len(texts)), 500))
 
     return F.arrow_udf(split, TERMS)(text)
 
@@ -113,7 +117,7 @@ class Shard:
         bounds, postings = weights * self.most[at], self.starts[at + 1] - self.starts[at]
         order = np.argsort(-postings / bounds)
         optional = np.zeros(len(at), bool)
-        optional[order] = np.cumsum(bounds[order]) < least
+        optional[order] = np.cumsum(bounds[order]) < OPTIONAL_SHARE * least
         needed = ~optional
         if not needed.any():
             return self.ids[:0], weights[:0]
