@@ -57,8 +57,10 @@ class Licences(frozenset):
 
 def _apply(operator: str, operands: list[Licences]) -> None:
     right, left = operands.pop(), operands.pop()
-    if operator == "with":  # an exception only adds permissions to the licence before it
-        operands.append(Licences.of({f"{a} with {b}" for a in left for b in right}, left.permissive))
+    if operator == "with":  # an exception only adds permissions to the one licence before it
+        alone = len(left) == len(right) == 1
+        names = {f"{next(iter(left))} with {next(iter(right))}"} if alone else left | right
+        operands.append(Licences.of(names, left.permissive))
     elif operator == "and":
         operands.append(Licences.of(left | right, left.permissive and right.permissive))
     else:

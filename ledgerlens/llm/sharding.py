@@ -51,7 +51,7 @@ def deal_into_shards(
         F.col(id_col).alias("doc_id"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-        F.coalesce(F.sha2(text.cast("binary"), 256), F.lit("none")).alias("group"),
+        F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256).alias("group"),
         F.monotonically_increasing_id().alias("row"),
     )
     rows = materialize(

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.corpus import read_documents
+from ledgerlens.llm.corpus import free_name, read_documents
 from ledgerlens.session import materialize
 
 SEED = 42
@@ -204,8 +204,9 @@ def drop_near_duplicates(
     apart and all stay.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = materialize(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")), "dropped")
-    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
+    dropped_id = free_name(docs, "dropped_id")
+    dropped = materialize(found.filter("doc_id <> component_id").select(F.col("doc_id").alias(dropped_id)), "dropped")
+    return docs.join(dropped, docs[id_col] == F.col(dropped_id), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ index, so finding the documents means searching all of it:
 3. A running maximum gives each piece the last end before it, which stitches
    documents that reach over pieces.
 
-Only the short lists of ends are moved, never tokens.  Tokens after a file's
+Only one small row for each piece takes part in 2 and 3, so the documents of a
+large file stay spread over all tasks.  Tokens after a file's
 last end count as one more document that is not closed.  An empty file has no
 documents; two ends in a row enclose one of 0 tokens.
 """
@@ -33,6 +34,7 @@ from ledgerlens.session import materialize
 
 ID_BYTES = 2
 BYTE_ORDER_MARK = 3
+PIECE = ["file", "block", "piece"]
 
 
 def search_pieces(spark: SparkSession, path: str, end_id: int) -> DataFrame:
@@ -89,21 +91,25 @@ def search_pieces(spark: SparkSession, path: str, end_id: int) -> DataFrame:
 def document_token_counts(spark: SparkSession, path: str, end_id: int) -> DataFrame:
     """One row per document of the files under ``path``: file, first_token, n_tokens, closed."""
     pieces = materialize(search_pieces(spark, path, end_id), "token-file-pieces")
+    # The running sums need one small row for each piece: its last possible ends at an even and at an odd place.
     in_file = Window.partitionBy("file").orderBy("block", "piece")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    last = [F.expr(f"array_max(filter(ends, e -> e % {ID_BYTES} = {odd})) AS last_{odd}") for odd in (0, 1)]
     read = F.sum("size").over(Window.partitionBy("file"))
     # The text reader drops the three bytes of a byte order mark at a file's start; here they are ids.
     lost = F.when(read < F.col("file_size"), BYTE_ORDER_MARK).otherwise(0)
     start = F.coalesce(F.sum("size").over(before), F.lit(0)) + lost
-    placed = pieces.withColumn("start", start).withColumn(
-        "ends", F.expr(f"filter(transform(ends, e -> e + start), e -> e % {ID_BYTES} = 0)")
-    )
-    stitched = placed.select(
-        "file",
-        "ends",
-        F.coalesce(F.max(F.array_max("ends")).over(before) + ID_BYTES, F.lit(0)).alias("opened"),
+    placed = pieces.select(*PIECE, "file_size", "size", *last).withColumn("start", start)
+    last_end = F.col("start") + F.when(F.col("start") % ID_BYTES == 0, F.col("last_0")).otherwise(F.col("last_1"))
+    placed = placed.withColumn("last_end", last_end).select(
+        *PIECE,
+        "start",
+        F.coalesce(F.max("last_end").over(before) + ID_BYTES, F.lit(0)).alias("opened"),
         F.when(F.lead("file").over(in_file).isNull(), F.col("file_size")).alias("file_end"),
     )
+    stitched = pieces.select(*PIECE, "ends").join(placed, PIECE).withColumn(
+        "ends", F.expr(f"filter(transform(ends, e -> e + start), e -> e % {ID_BYTES} = 0)")
+    )
     # Each document begins after the end before it; the rest of a file after its last end is a document too.
     begins = F.expr(f"concat(array(opened), transform(ends, e -> e + {ID_BYTES}))")
     stops = F.expr("concat(ends, array(file_end))")
