@@ -11,6 +11,7 @@ stored table.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,6 +374,21 @@ def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add fresh exports to the stored ledger, publish every report from it, and return the published summary.
+
+    The reports lie in ``refreshed-reports/<name>`` of the shared folder, where each run
+    replaces the last.  Rejected export lines become a table.
+    """
+    quarantine_export_rows_job(spark, data_dir)
+    ledger_rows = refreshed_ledger(spark, data_dir, new_output_dir(spark, "ledger"))
+    inputs = replace(report_inputs(spark, data_dir), ledger=ledger_rows)
+    out_dir = f"{shared_dir(spark)}/refreshed-reports"
+    publish.publish_reports(inputs, out_dir, TARGET, AS_OF, STEP_DAYS, TIMELINE_END)
+    summary_schema = "account_id bigint, description string, amount double, rate double"
+    return spark.read.schema(summary_schema).option("header", "true").csv(f"{out_dir}/summary")
+
+
 def holdings_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open holding of every account at every timeline date, valued in the report currency."""
     return timeline.holdings_timeline(
