@@ -21,6 +21,9 @@ the corpus can fill, so they can be met together.  Targets of the caller's own
 may contradict each other or ask for more than there is; what is still missed
 after the last sweep is given in a warning.
 
+Topics are learned from the texts, see ``topics``; where no topic column is given, all
+documents share one.
+
 A token is a word, and each document has one more for its end.  A null source,
 language or text counts as empty.  All of it is built-in column functions.
 """
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.corpus import free_name, read_documents
+from ledgerlens.llm.topics import GENERAL, topic_column, topic_words
 from ledgerlens.session import materialize
 
 FLATTEN = 0.7
@@ -44,17 +48,6 @@ MOST_SWEEPS = 50
 CELL = ["source", "lang", "topic"]
 
 
-def content_topic(text: Column) -> Column:
-    """What kind of text it is, from marks that hold in any language."""
-    small = F.lower(F.coalesce(text, F.lit("")))
-    return (
-        F.when(small.contains("license") | small.contains("copyright"), "legal")
-        .when(small.contains("http://") | small.contains("https://") | small.contains("@"), "contact")
-        .when(small.contains(" | "), "table")
-        .otherwise("prose")
-    )
-
-
 def token_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long") + 1
 
@@ -171,7 +164,7 @@ def mixture_rates(
 
     A mix of ``share`` of the corpus's tokens repeats no document; with None any rate is allowed.
     """
-    parts = _described(docs, text_col, content_topic(F.col(text_col)) if topic is None else topic)
+    parts = _described(docs, text_col, F.lit(GENERAL) if topic is None else topic)
     cells = materialize(
         docs.select(*[c.alias(n) for c, n in zip(parts, CELL)], token_count(docs[text_col]).alias("tokens"))
         .groupBy(*CELL)
@@ -199,7 +192,7 @@ def draw_documents(
     stored = materialize(rates, "mixture-rates")
     scale = float(total_tokens) if total_tokens is not None else MIX_SHARE * (stored.agg(F.sum("tokens")).first()[0] or 0)
     names = {n: free_name(docs, f"mix_{n}") for n in [*CELL, "expected", "copies"]}
-    parts = _described(docs, text_col, content_topic(F.col(text_col)) if topic is None else topic)
+    parts = _described(docs, text_col, F.lit(GENERAL) if topic is None else topic)
     out = docs.select("*", *[c.alias(names[n]) for c, n in zip(parts, CELL)])
     expected = F.col("rate") * scale
     expected = F.when(F.abs(expected - 1) < 1e-9, 1.0).otherwise(expected)  # a cell kept whole loses nothing to rounding
@@ -211,14 +204,19 @@ def draw_documents(
     return out.withColumn(names["copies"], copies), names
 
 
+def draw_by_topic(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``draw_documents`` for topics learned from the texts of ``docs``."""
+    topic = topic_column(topic_words(docs), docs["text"], docs["lang"])
+    return draw_documents(docs, mixture_rates(docs, topic=topic), topic=topic)
+
+
 def sample_mixture(docs: DataFrame) -> DataFrame:
     """The documents of a mix on target that has ``MIX_SHARE`` of the tokens and repeats none."""
-    drawn, names = draw_documents(docs, mixture_rates(docs))
+    drawn, names = draw_by_topic(docs)
     return drawn.filter(F.col(names["copies"]) > 0).select(*docs.columns)
 
 
 def document_mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document with its cell, its expected and its drawn number of copies in the mix."""
-    docs = read_documents(spark, data_dir)
-    drawn, names = draw_documents(docs, mixture_rates(docs))
+    drawn, names = draw_by_topic(read_documents(spark, data_dir))
     return drawn.select("doc_id", *[F.col(names[n]).alias(n) for n in [*CELL, "expected", "copies"]])
