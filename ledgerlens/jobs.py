@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import asof, cash, cost_basis, currency, income, ledger, market
 from ledgerlens.operators import pivot, positions, realized
-from ledgerlens.plans import performance, portfolio, publish, refresh, summary, timeline
+from ledgerlens.plans import performance, portfolio, publish, refresh, summary, timeline, trades
 from ledgerlens.plans.inputs import materialized_inputs, report_inputs
 from ledgerlens.session import new_output_dir, shared_dir
 from ledgerlens.sources import exports
@@ -418,12 +418,31 @@ def valuation_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dividend_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends each account should have received against those in its ledger."""
-    dividends = market.normalize_market_dividends(
-        read_table(spark, data_dir, "dividend_events"), read_table(spark, data_dir, "instruments")
-    )
+    dividends = normalize_market_dividends_job(spark, data_dir)
     return performance.dividend_check(materialized_inputs(report_inputs(spark, data_dir)), dividends, TARGET, AS_OF)
 
 
+def dividend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividends each account can expect over the next year from the shares it holds now."""
+    dividends = normalize_market_dividends_job(spark, data_dir)
+    return performance.dividend_forecast(materialized_inputs(report_inputs(spark, data_dir)), dividends, TARGET, AS_OF)
+
+
+def tax_lots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the purchases it closes, first in first out, and the lots still open."""
+    return trades.tax_lots(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
+
+
+def trade_price_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of every trade beside the market's on its day."""
+    return trades.trade_price_check(materialized_inputs(report_inputs(spark, data_dir)), AS_OF)
+
+
+def missing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings and cash that the ledger takes below zero, with since when and how much."""
+    return trades.missing_history(materialized_inputs(report_inputs(spark, data_dir), ("ledger",)), AS_OF)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio report: the main dashboard table."""
     return portfolio_report_job(spark, data_dir).orderBy("account_id", "ticker")

@@ -76,13 +76,32 @@ def fx_rates_on_dates(fx_rates: DataFrame, target: str, dates: DataFrame) -> Dat
     return found.unionByName(identity)
 
 
+def pair_rates_on_dates(fx_rates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Direct rates for every ``(from_currency, to_currency, as_of)`` in ``pairs``, at most three days old.
+
+    Returns the same columns and ``rate``.  A currency converts into itself at 1;
+    other pairs without a rate are left out.
+    """
+    wanted = pairs.select("from_currency", "to_currency", "as_of").distinct()
+    same = F.col("from_currency") == F.col("to_currency")
+    probes = wanted.where(~same).withColumn(
+        "date", F.explode(F.sequence(F.date_sub("as_of", FX_LOOKBACK_DAYS), F.col("as_of")))
+    )
+    found = (
+        probes.join(fx_rates, ["from_currency", "to_currency", "date"])
+        .groupBy("from_currency", "to_currency", "as_of")
+        .agg(F.max_by("rate", "date").alias("rate"))
+    )
+    return found.unionByName(wanted.where(same).withColumn("rate", F.lit(1.0)))
+
+
 def quotes_on_dates(quotes: DataFrame, probes: DataFrame) -> DataFrame:
     """Latest quote on or before each probe ``(ticker, as_of)``, however old.
 
     Probes and quotes are unioned per ticker and a running ``last(ignorenulls)``
     carries the newest quote forward; a quote on the probe's own day comes
-    first.  Returns ``(ticker, as_of, price, currency)``; probes with no earlier
-    quote get null price and currency.
+    first.  Returns ``(ticker, as_of, price, currency, quote_date)``; the last three
+    are null for probes with no earlier quote.
     """
     probe_rows = probes.select(
         "ticker",
@@ -99,7 +118,7 @@ def quotes_on_dates(quotes: DataFrame, probes: DataFrame) -> DataFrame:
         .orderBy("date", "kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    quote = F.when(F.col("kind") == 0, F.struct("price", "currency"))
+    quote = F.when(F.col("kind") == 0, F.struct("price", "currency", F.col("date").alias("quote_date")))
     filled = probe_rows.unionByName(quote_rows).select(
         "ticker",
         "date",
@@ -107,7 +126,7 @@ def quotes_on_dates(quotes: DataFrame, probes: DataFrame) -> DataFrame:
         F.last(quote, ignorenulls=True).over(by_ticker).alias("q"),
     )
     return filled.where(F.col("kind") == 1).select(
-        "ticker", F.col("date").alias("as_of"), "q.price", "q.currency"
+        "ticker", F.col("date").alias("as_of"), "q.price", "q.currency", "q.quote_date"
     )
 
 

@@ -223,8 +223,10 @@ _REPLAY_INPUTS = f"""WITH RECURSIVE {DEDUPED_LEDGER_CTE},
 {SPLITS_CTE},
 {SPLIT_ROWS_CTE}"""
 
-RUNNING_COST_BASIS_SQL = f"""{_REPLAY_INPUTS},
-{replay_sql_ctes()}
+RUNNING_REPLAY_CTES = f"""{_REPLAY_INPUTS},
+{replay_sql_ctes()}"""
+
+RUNNING_COST_BASIS_SQL = f"""{RUNNING_REPLAY_CTES}
 SELECT account_id, ticker, currency, date, seq, action, qty, price, amount, average_price, accrued_qty
 FROM replayed"""
 

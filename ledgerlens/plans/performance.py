@@ -1,8 +1,8 @@
 """How investments did, and how far the reported figures can be trusted.
 
 Profit per ticker over its whole life, the yearly return on the money paid in,
-dividends that should have arrived, and an audit of the quotes and rates behind
-a valuation.
+dividends that should have arrived or can be expected, and an audit of the quotes
+and rates behind a valuation.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from ledgerlens.operators.realized import realized_profit, realized_profit_conve
 from ledgerlens.plans.inputs import ReportInputs
 from ledgerlens.plans.portfolio import PORTFOLIO_INPUT_CTES, market_prices, merged_holdings, portfolio_positions
 from ledgerlens.plans.summary import portfolio_totals, replayed_as_of
+from ledgerlens.plans.trades import with_later_splits
 from ledgerlens.schema import BUY, CASH_POSITION, DEPOSIT, DIVIDEND, SELL, WITHDRAW
 from ledgerlens.session import materialize
 
@@ -162,6 +163,24 @@ def dividend_check(inputs: ReportInputs, dividends: DataFrame, target: str, as_o
     )
 
 
+def dividend_forecast(inputs: ReportInputs, dividends: DataFrame, target: str, as_of: dt.date) -> DataFrame:
+    """Dividends to expect in the year after ``as_of``: last year's payouts again, for the shares held now.
+
+    Held shares count every split, so a payout's amount per share is restated by the splits after it.
+    """
+    held = latest_cost_basis(inputs.ledger, inputs.splits, as_of).where(F.col("accrued_qty") > 0)
+    held = held.groupBy("account_id", "ticker").agg(F.sum("accrued_qty").alias("shares"))
+    recent = dividends.where((F.col("date") > F.date_sub(F.lit(as_of), 365)) & (F.col("date") <= F.lit(as_of)))
+    payouts = with_rate(with_later_splits(recent, inputs.splits), "currency", rate_lookup(inputs.fx_rates, target, as_of))
+    payouts = payouts.select(
+        "ticker", F.date_add("date", 365).alias("date"), (F.col("price") / F.col("split_factor")).alias("per_share"), "currency", "rate"
+    )
+    return held.join(payouts, "ticker").select(
+        "account_id", "ticker", "date", "shares", "per_share", "currency",
+        (F.col("shares") * F.col("per_share") * F.col("rate")).alias("expected"),
+    )
+
+
 def _root(values, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Where ``values`` changes its sign between each ``low`` and ``high``, by bisection."""
     sign = np.sign(values(low))
@@ -295,3 +314,19 @@ both_sides AS (
 SELECT account_id, ticker, CAST(year AS INTEGER) AS year, CAST(sum(payouts) AS BIGINT) AS payouts, {_cents("sum(expected)")} AS expected,
        {_cents("sum(received)")} AS received, {_cents("sum(expected) - sum(received)")} AS missing
 FROM both_sides GROUP BY account_id, ticker, year"""
+
+DIVIDEND_FORECAST_SQL = f"""{PORTFOLIO_INPUT_CTES},
+newest_dividends AS (
+    SELECT symbol, {DAY_OF_TS} AS date, arg_max(amount, {{'l': loaded_at, 'a': amount}}) AS price
+    FROM dividend_events GROUP BY symbol, date
+),
+payouts AS (
+    SELECT v.ticker, d.date, v.currency,
+           d.price / coalesce((SELECT product(ratio) FROM splits s WHERE s.ticker = v.ticker AND s.date > d.date), 1) AS per_share
+    FROM newest_dividends d JOIN venues v ON d.symbol = v.venue_symbol
+    WHERE d.date > DATE '2024-06-28' - 365 AND d.date <= DATE '2024-06-28'
+),
+held_shares AS (SELECT account_id, ticker, sum(accrued_qty) AS shares FROM latest WHERE accrued_qty > 0 GROUP BY account_id, ticker)
+SELECT h.account_id, h.ticker, p.date + 365 AS date, h.shares, p.per_share, p.currency,
+       h.shares * p.per_share * coalesce(r.rate, 1) AS expected
+FROM held_shares h JOIN payouts p ON h.ticker = p.ticker LEFT JOIN rates r ON p.currency = r.from_currency"""
