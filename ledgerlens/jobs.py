@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import asof, cash, cost_basis, currency, income, ledger, market
 from ledgerlens.operators import pivot, positions, realized
-from ledgerlens.plans import performance, portfolio, publish, refresh, summary, timeline, trades
+from ledgerlens.plans import performance, portfolio, publish, refresh, returns, summary, timeline, trades
 from ledgerlens.plans.inputs import materialized_inputs, report_inputs
 from ledgerlens.session import new_output_dir, shared_dir
 from ledgerlens.sources import exports
@@ -33,6 +33,7 @@ AS_OF = dt.date(2024, 6, 28)
 TARGET = "USD"
 STEP_DAYS = 30
 TIMELINE_END = dt.date(2024, 12, 31)
+BENCHMARK = "QZMX"
 MARKET_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -443,6 +444,16 @@ def missing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.missing_history(materialized_inputs(report_inputs(spark, data_dir), ("ledger",)), AS_OF)
 
 
+def monthly_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's gain, return and compounded growth by month."""
+    return returns.monthly_returns(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF)
+
+
+def benchmark_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account would be worth by month had all money paid in bought one security."""
+    return returns.benchmark_comparison(materialized_inputs(report_inputs(spark, data_dir)), TARGET, AS_OF, BENCHMARK)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio report: the main dashboard table."""
     return portfolio_report_job(spark, data_dir).orderBy("account_id", "ticker")
