@@ -16,6 +16,7 @@ from ledgerlens.functions.money import (
     signed_income_amount,
 )
 from ledgerlens.functions.dates import date_of_epoch_seconds, utc_timestamp
+from ledgerlens.functions.values import once
 
 __all__ = [
     "country_of_currency",
@@ -24,6 +25,7 @@ __all__ = [
     "venue_multiplier",
     "venue_symbol",
     "money_magnitude",
+    "once",
     "parse_number",
     "round2",
     "safe_divide",
