@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import attention, byte_bpe, exact_dedup, language_id, licenses, lm_scoring, mixing, search, sharding
 from ledgerlens.llm import simhash, token_files
+from ledgerlens.session import materialize
 
 
 def rows_by_id(df):
@@ -221,6 +222,19 @@ def test_rare_words_count_in_both_scores(documents, monkeypatch):
             assert few_shared[i][column] == pytest.approx(row[column], rel=1e-6)
 
 
+def test_scoring_model_learns_from_every_training_document(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(lm_scoring, "materialize", keep)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id").cast("string")).alias("text"))
+    lm_scoring.score_documents(docs, docs)
+    assert stored["training-texts"].count() == 3000
+
+
 def test_subwords_of_joined_words_equal_those_of_each_word():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.RANK_FILE), "rb") as lines:
         subwords = lm_scoring.Subwords(lines.read())
