@@ -268,6 +268,23 @@ def test_token_files(spark, tmp_path):
     assert found[found["file"].str.endswith("b.bin")]["n_tokens"].tolist() == [2]
 
 
+def test_block_of_queries_equals_scoring_every_document():
+    draw = np.random.default_rng(3)
+    dense = (draw.random((200, 40)) < np.linspace(0.02, 0.9, 40)) * draw.integers(1, 5, (200, 40))
+    by_doc, terms = np.nonzero(dense)
+    lengths, sizes = dense.sum(axis=1), np.bincount(by_doc, minlength=200)
+    shard = search.Shard(np.arange(200), terms, dense[by_doc, terms], sizes, lengths, float(lengths.mean()))
+    norms = search.K1 * (1 - search.B + search.B * lengths / lengths.mean())
+    scores = dense * (search.K1 + 1) / (dense + norms[:, None])
+    queries = [(draw.permutation(50)[:12], draw.random(12) + 0.1) for _ in range(300)]
+    expected = [scores[:, terms[terms < 40]] @ weights[terms < 40] for terms, weights in queries]
+    for place in (3, 150):  # the known score may be high or low
+        least = [float(np.sort(all_scores)[-place]) * 0.999999 for all_scores in expected]
+        for (ids, found), all_scores in zip(shard.search_all(queries, 5, least), expected):
+            best = np.lexsort((np.arange(200), -all_scores))[: min(5, place)]
+            assert ids.tolist() == best.tolist() and np.allclose(found, all_scores[best], rtol=1e-5)
+
+
 @pytest.mark.parametrize("shard_documents, queries_at_once", [(8192, 4096), (5, 7)])
 def test_search_equals_scoring_every_document(spark, documents, monkeypatch, shard_documents, queries_at_once):
     monkeypatch.setattr(search, "SHARD_DOCUMENTS", shard_documents)
