@@ -245,6 +245,32 @@ def test_subwords_of_joined_words_equal_those_of_each_word():
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == own or not words
 
 
+def test_repeated_words_are_split_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.RANK_FILE), "rb") as lines:
+        subwords = lm_scoring.Subwords(lines.read())
+    words = lm_scoring.text_words("the indivisible house, the house")
+    first = [part.tolist() for part in subwords(words)]
+    monkeypatch.setattr(subwords, "encode", None)
+    assert [part.tolist() for part in subwords(words)] == first
+    assert subwords(words[:1])[0].tolist() == first[0][: first[1][0]]
+
+
+def test_attention_gradients_equal_small_differences():
+    draw = np.random.default_rng(5)
+    model = attention.new_model(32)
+    model = attention.AttentionModel(*[(p + draw.normal(size=p.shape) * 0.3).astype(np.float64) for p in model.parameters()])
+    texts = [draw.integers(0, 32, n).astype(np.uint8) for n in (1, 5, 40, 70)]
+    inputs, targets, _ = attention.windows_of(texts)
+    _, changes = attention.gradients(model, inputs, targets)
+    for parameter, change in zip(model.parameters(), changes):
+        place, losses = np.unravel_index(np.abs(change).argmax(), change.shape), []
+        for moved in (1e-3, -2e-3):
+            parameter[place] += moved
+            losses.append(attention.gradients(model, inputs, targets)[0])
+        parameter[place] += 1e-3
+        assert change[place] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.02, abs=1e-4)
+
+
 def test_attention_scores_do_not_depend_on_what_follows():
     model = attention.new_model(16)
     attention.fit(model, [np.arange(60, dtype=np.uint8) % 5] * 3, steps=60)
