@@ -5,6 +5,7 @@ import math
 import os
 import re
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -271,6 +272,54 @@ def test_attention_gradients_equal_small_differences():
         assert change[place] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.02, abs=1e-4)
 
 
+def test_learning_from_a_subword_costs_less_than_a_few_exponentials_for_each_class():
+    texts = [np.random.default_rng(i).integers(0, 208, 2048).astype(np.uint8) for i in range(4)]
+    inputs, targets, _ = attention.windows_of(texts)
+    model, logits = attention.new_model(208), np.ones((4 * 2048, 208), np.float32)
+
+    def seconds(work, *args):
+        times = []
+        for _ in range(7):
+            begin = time.thread_time()
+            work(*args)
+            times.append(time.thread_time() - begin)
+        return min(times)
+
+    assert seconds(attention.gradients, model, inputs, targets) < 5 * seconds(np.exp, logits)
+
+
+def test_attention_probabilities_add_up_to_one():
+    texts = [np.random.default_rng(1).integers(0, 16, 70).astype(np.uint8)]
+    model = attention.new_model(16, attention.follower_shares(attention.count_followers(texts), 16))
+    attention.fit(model, texts, steps=20)
+    inputs, targets, _ = attention.windows_of(texts)
+    real = targets != attention.PAD
+    each = [attention.log_probabilities(model, inputs, np.where(real, np.uint8(c), targets))[real] for c in range(16)]
+    assert np.exp(each).sum(axis=0) == pytest.approx(1, abs=1e-4)
+    assert attention.count_followers(texts).sum() == 70
+
+
+def test_attention_probabilities_stay_above_zero():
+    texts = [np.arange(70, dtype=np.uint8) % 16]
+    for size in (-1e3, 1e3):
+        model = attention.new_model(16)
+        model.distance += np.float32(size)
+        model.bias[:8] += np.float32(size)
+        assert np.isfinite(attention.log_probabilities(model, *attention.windows_of(texts)[:2])).all()
+
+
+def test_known_words_give_the_same_subwords():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.RANK_FILE), "rb") as lines:
+        subwords = lm_scoring.Subwords(lines.read())
+    texts = [lm_scoring.text_words(text) for text in ("the indivisible house, the house", "", "antediluvian the")]
+    for counts in ({}, {b"the": 3, b"house,": 1}):
+        block = lm_scoring.KnownWords(counts, 3, subwords).read(texts)
+        assert [own.tolist() for own in block.classes(np.arange(subwords.end + 1))] == [
+            [*(subwords(words)[0].tolist() if words else []), subwords.end] for words in texts
+        ]
+        assert block.counts.tolist() == [n for words in texts for n in (*(counts.get(w, 0) for w in words), 3)]
+
+
 def test_attention_scores_do_not_depend_on_what_follows():
     model = attention.new_model(16)
     attention.fit(model, [np.arange(60, dtype=np.uint8) % 5] * 3, steps=60)
